@@ -59,30 +59,40 @@ def matches_line(text: Column) -> Column:
     return F.coalesce(text.rlike(LINE_PATTERN), F.lit(False))
 
 
-def _group(text: Column, name: str) -> Column:
-    return F.regexp_extract(text, LINE_PATTERN, GROUPS[name])
+# Separator of the groups in one extraction pass. A quote followed by a
+# line feed cannot occur inside any group: the client token holds no white
+# space, target, referrer and agent hold no quote, trailing text no line feed.
+_SEP = '"\n'
+# The line pattern, then the rest of the text; or, failing that, any text
+# (every group then empty). Replacing the whole text by the groups joined
+# with _SEP extracts all nine fields with one regex pass.
+_CAPTURE = "^(?:" + LINE_PATTERN[1:] + r"[\s\S]*|[\s\S]*)"
+_REPLACEMENT = _SEP.join(f"${i}" for i in range(1, 10))
 
 
-def line_fields(text: Column) -> dict[str, Column]:
-    """The nine request fields of a matching line, with the job's defaults.
+def line_parts(text: Column) -> Column:
+    """Array of the nine group texts of a line (empty when a group is absent)."""
+    return F.split(F.regexp_replace(text, _CAPTURE, _REPLACEMENT), _SEP, -1)
+
+
+def line_fields(parts: Column) -> dict[str, Column]:
+    """The nine request fields from ``line_parts``, with the job's defaults.
 
     Only meaningful on rows where ``matches_line`` is true. A missing
     method or empty target becomes ``UNKNOWN``; a size of ``-`` becomes 0
     and one beyond the bigint range null; an empty or ``-`` referrer and
     an empty agent become ``UNKNOWN``; absent trailing text becomes ``NONE``.
     """
-    method = _group(text, "http_method")
-    url = _group(text, "url")
-    size = _group(text, "response_size")
-    referrer = _group(text, "referrer")
-    agent = _group(text, "user_agent")
-    extra = _group(text, "extra_info")
+    def group(name: str) -> Column:
+        return F.get(parts, GROUPS[name] - 1)
+    method, url, size = group("http_method"), group("url"), group("response_size")
+    referrer, agent, extra = group("referrer"), group("user_agent"), group("extra_info")
     return {
-        "client_ip": _group(text, "client_ip"),
-        "timestamp": _group(text, "timestamp"),
+        "client_ip": group("client_ip"),
+        "timestamp": group("timestamp"),
         "http_method": F.when(method == "", F.lit("UNKNOWN")).otherwise(method),
         "url": F.when(url == "", F.lit("UNKNOWN")).otherwise(url),
-        "response_code": ascii_digits(_group(text, "response_code")).try_cast("int"),
+        "response_code": ascii_digits(group("response_code")).try_cast("int"),
         "response_size": F.when(size == "-", F.lit(0).cast("bigint"))
                           .otherwise(ascii_digits(size).try_cast("bigint")),
         "referrer": F.when((referrer == "") | (referrer == "-"), F.lit("UNKNOWN"))

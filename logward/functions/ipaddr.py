@@ -10,10 +10,8 @@ to 255 without leading zeros; IPv6 is up to eight groups of one to four
 hex digits, at most one ``::`` standing for at least one group, and an
 optional dotted IPv4 tail; zone suffixes are not accepted.
 
-Intermediate values are bound once with ``let`` (a one-element
-``transform``), so the expression tree stays linear in size however often
-a value is read; the optimizer never copies a large expression into every
-place that reads it.
+Everything is plain built-in string and regex functions, so the
+expression compiles into generated code and stays small to plan.
 """
 
 from __future__ import annotations
@@ -24,79 +22,57 @@ from pyspark.sql import functions as F
 # Hex prefix of the IPv4-mapped block ::ffff:0:0/96.
 V4_MAPPED_PREFIX = "00000000000000000000ffff"
 
-_OCTET = r"(0|[1-9][0-9]{0,2})"
-_V4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
-
-
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
-    return F.get(F.transform(F.array(value), body), 0)
+# One decimal part of an IPv4 address: 0 to 255, no leading zeros.
+_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_V4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+_H = "[0-9a-f]{1,4}"
+# Eight hex groups, or fewer with one "::" standing for at least one group.
+_V6 = ("^(?:"
+       rf"(?:{_H}:){{7}}{_H}"
+       rf"|(?:{_H}:){{1,7}}:"
+       rf"|(?:{_H}:){{1,6}}:{_H}"
+       rf"|(?:{_H}:){{1,5}}(?::{_H}){{1,2}}"
+       rf"|(?:{_H}:){{1,4}}(?::{_H}){{1,3}}"
+       rf"|(?:{_H}:){{1,3}}(?::{_H}){{1,4}}"
+       rf"|(?:{_H}:){{1,2}}(?::{_H}){{1,5}}"
+       rf"|{_H}:(?::{_H}){{1,6}}"
+       rf"|:(?:(?::{_H}){{1,7}}|:)"
+       r")\z")
 
 
 def v4_hex(text: Column) -> Column:
     """Eight hex digits of a dotted IPv4 address, or null when invalid."""
-    def build(t: Column) -> Column:
-        def from_parts(parts: Column) -> Column:
-            octets = [F.get(parts, i).cast("int") for i in range(4)]
-            ok = t.rlike(_V4)
-            for o in octets:
-                ok = ok & (o <= 255)
-            digits = F.concat(*[F.lpad(F.lower(F.hex(o)), 2, "0") for o in octets])
-            return F.when(F.coalesce(ok, F.lit(False)), digits)
-        return let(F.split(t, r"\."), from_parts)
-    return let(text, build)
-
-
-def _hex_groups_ok(groups: Column) -> Column:
-    return F.forall(groups, lambda g: g.rlike("^[0-9a-f]{1,4}$"))
-
-
-def _join_groups(groups: Column) -> Column:
-    return F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
-
-
-def _split_groups(text: Column) -> Column:
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ":"))
+    digits = F.concat(*[F.lpad(F.lower(F.hex(F.split_part(text, F.lit("."), F.lit(i))
+                                             .cast("int"))), 2, "0")
+                        for i in range(1, 5)])
+    return F.when(F.coalesce(text.rlike(_V4), F.lit(False)), digits)
 
 
 def _v6_hex(s: Column) -> Column:
     """32 hex digits of a lower-case IPv6 text, or null when invalid."""
-    def with_tail(tail: Column) -> Column:
-        def with_tail_hex(tail_hex: Column) -> Column:
-            has_dot = F.contains(s, F.lit("."))
-            shape_ok = (s.rlike("^[0-9a-f:.]+$") & ~F.contains(s, F.lit(":::"))
-                        & (~has_dot | tail_hex.isNotNull()))
-            body = F.when(has_dot, F.concat(
-                F.regexp_replace(s, "[^:]*$", ""), F.substring(tail_hex, 1, 4),
-                F.lit(":"), F.substring(tail_hex, 5, 4))).otherwise(s)
-
-            def from_halves(halves: Column) -> Column:
-                def compressed(lg: Column) -> Column:
-                    def with_right(rg: Column) -> Column:
-                        n_given = F.size(lg) + F.size(rg)
-                        return F.when(
-                            _hex_groups_ok(lg) & _hex_groups_ok(rg) & (n_given <= 7),
-                            F.concat(_join_groups(lg), F.repeat(F.lit("0000"), 8 - n_given),
-                                     _join_groups(rg)))
-                    return let(_split_groups(F.get(halves, 1)), with_right)
-
-                def full(groups: Column) -> Column:
-                    return F.when(_hex_groups_ok(groups) & (F.size(groups) == 8),
-                                  _join_groups(groups))
-                return (F.when(F.size(halves) == 2, let(_split_groups(F.get(halves, 0)), compressed))
-                        .when(F.size(halves) == 1, let(F.split(F.get(halves, 0), ":"), full)))
-            return F.when(F.coalesce(shape_ok, F.lit(False)),
-                          let(F.split(body, "::", -1), from_halves))
-        return let(v4_hex(tail), with_tail_hex)
-    return let(F.regexp_extract(s, "([^:]*)$", 1), with_tail)
+    # A dotted IPv4 tail becomes two hex groups first.
+    tail = F.regexp_extract(s, "([^:]*)$", 1)
+    tail_hex = v4_hex(tail)
+    body = F.when(F.contains(s, F.lit(".")), F.concat(
+        F.regexp_replace(s, "[^:]*$", ""), F.substring(tail_hex, 1, 4), F.lit(":"),
+        F.substring(tail_hex, 5, 4))).otherwise(s)
+    # "::" becomes as many zero groups as are missing from eight.
+    missing = 8 - F.size(F.regexp_extract_all(body, F.lit("([0-9a-f]+)"), 1))
+    expanded = F.btrim(F.replace(body, F.lit("::"),
+                                 F.concat(F.lit(":"), F.repeat(F.lit("0:"), missing))),
+                       F.lit(":"))
+    padded = F.concat(F.lit(":"), expanded, F.lit(":"))
+    for width, zeros in ((1, "000"), (2, "00"), (3, "0")):
+        padded = F.regexp_replace(padded, f":(?=[0-9a-f]{{{width}}}:)", f":{zeros}")
+    return F.when(F.coalesce(body.rlike(_V6), F.lit(False)),
+                  F.replace(padded, F.lit(":"), F.lit("")))
 
 
 def address_hex(address: Column) -> Column:
     """The 128-bit address as 32 hex digits (IPv4 mapped), null when invalid."""
-    def build(s: Column) -> Column:
-        return F.when(F.contains(s, F.lit(":")), _v6_hex(s)).otherwise(
-            F.concat(F.lit(V4_MAPPED_PREFIX), v4_hex(s)))
-    return let(F.lower(address), build)
+    s = F.lower(address)
+    return F.when(F.contains(s, F.lit(":")), _v6_hex(s)).otherwise(
+        F.concat(F.lit(V4_MAPPED_PREFIX), v4_hex(s)))
 
 
 def with_address_hex(df: DataFrame, address_col: str, out_col: str,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logward.functions.ipaddr import (V4_MAPPED_PREFIX, address_hex,
-                                      is_v4_mapped, let, with_address_hex)
+                                      is_v4_mapped, with_address_hex)
 
 DEFAULT_V4_BUCKET_BITS = 24
 DEFAULT_V6_BUCKET_BITS = 48
@@ -61,18 +61,21 @@ def geo_ranges(networks: DataFrame) -> DataFrame:
     plen128 = F.when(family == 4, plen + 96).otherwise(plen)
     max_len = F.when(family == 4, F.lit(32)).otherwise(F.lit(128))
 
-    def describe(first: Column) -> Column:
-        checked = let(_last_and_check(first, plen128), lambda r: r)
-        valid = (net.rlike("^[^/]+/[0-9]{1,3}$") & first.isNotNull()
-                 & plen.between(F.lit(0), max_len) & checked["ok"])
-        return F.struct(first.alias("first"), checked["last"].alias("last"),
-                        F.coalesce(valid, F.lit(False)).alias("valid"))
-    block = let(address_hex(addr_text), describe)
-    return (networks.withColumn("_b", block)
-            .where(F.col("_b.valid"))
-            .select("network", family.alias("family"),
-                    F.col("_b.first").alias("first_address"),
-                    F.col("_b.last").alias("last_address"), "city", "country"))
+    first = F.col("_first")
+    checked = _last_and_check(first, plen128)
+    valid = (net.rlike("^[^/]+/[0-9]{1,3}$") & first.isNotNull()
+             & plen.between(F.lit(0), max_len) & checked["ok"])
+    row = F.struct(net.alias("network"), family.alias("family"),
+                   first.alias("first_address"), checked["last"].alias("last_address"),
+                   F.col("city").alias("city"), F.col("country").alias("country"),
+                   F.coalesce(valid, F.lit(False)).alias("valid"))
+    # Zero or one output row per network, emitted by a generator: a filter
+    # here would be pushed below the address parsing and copy it into the
+    # condition once per reference.
+    kept = F.filter(F.array(row), lambda r: r["valid"])
+    return (networks.withColumn("_first", address_hex(addr_text))
+            .select(F.inline(kept))
+            .drop("valid"))
 
 
 def _check_bits(v4_bits: int, v6_bits: int) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logward.functions.access_log import line_fields, matches_line, unwrap_envelope
+from logward.functions.access_log import (line_fields, line_parts, matches_line,
+                                          unwrap_envelope)
 from logward.schemas import REQUEST_COLUMNS
 from logward.sources.messages import decode_messages, unwrapped_messages
 
@@ -21,8 +22,9 @@ def parse_lines(lines: DataFrame, text_col: str = "log_entry",
     if keep is None:
         keep = [c for c in lines.columns if c != text_col]
     text = F.col(text_col)
-    fields = line_fields(text)
+    fields = line_fields(F.col("__parts"))
     return (lines.where(matches_line(text))
+            .withColumn("__parts", line_parts(text))
             .select(*keep, *[fields[c].alias(c) for c in REQUEST_COLUMNS]))
 
 
