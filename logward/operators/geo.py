@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logward.session import shared_dir
 from logward.functions.ipaddr import (V4_MAPPED_PREFIX, address_hex,
                                       is_v4_mapped, with_address_hex)
 
@@ -145,8 +146,12 @@ def geo_lookup(df: DataFrame, ranges: DataFrame, address_col: str = "client_ip",
         F.col("bucket").alias("__geo_bucket"), F.col("first_address").alias("__geo_first"),
         F.col("last_address").alias("__geo_last"), F.col("city").alias("__geo_city"),
         F.col("country").alias("__geo_country"))
-    n_rows = table.count()
-    if n_rows <= broadcast_max_rows:
+    # Materialise the small expanded table once (reliably, in the shared
+    # checkpoint folder): its row count is then known, and streams do not
+    # re-parse the networks on every micro-batch.
+    shared_dir(table.sparkSession)
+    table = table.checkpoint()
+    if table.count() <= broadcast_max_rows:
         table = F.broadcast(table)
     probe = (with_address_hex(df, address_col, "__geo_addr", strip=True)
              .withColumn("__geo_key", address_bucket(F.col("__geo_addr"),
