@@ -80,3 +80,14 @@ def daily_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", event_time_of(F.col("timestamp")))
+
+
+# Reference SQL (DuckDB) for ``latest_analyst_labels``.
+LATEST_ANALYST_LABELS_SQL = """
+SELECT "partition", "offset", cur.label AS label, cur.labelled_at AS labelled_at,
+       cur.analyst AS analyst, verdicts, changed FROM (
+  SELECT "partition", "offset",
+         arg_max({'label': label, 'labelled_at': labelled_at, 'analyst': analyst},
+                 (labelled_at, label_id)) AS cur,
+         count(*) AS verdicts, min(label) <> max(label) AS changed
+  FROM analyst_labels GROUP BY "partition", "offset")"""

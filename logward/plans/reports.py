@@ -221,3 +221,37 @@ def unmatched_geo_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(address_hex(strip_quotes(F.col("client_ip"))).isNull(),
                            F.lit("invalid")).otherwise(F.lit("unmatched")).alias("reason"),
                     "requests"))
+
+
+def response_size_by_method_sql() -> str:
+    """Reference SQL (DuckDB) for ``response_size_by_method``."""
+    from logward.plans.stages import _parsed_cte
+    return _parsed_cte() + """
+SELECT http_method, count(*) AS requests, count(response_size) AS sized,
+       sum(response_size) AS total_bytes, min(response_size) AS min_bytes,
+       max(response_size) AS max_bytes, avg(response_size) AS avg_bytes
+FROM requests GROUP BY http_method"""
+
+
+def scanner_clients_sql() -> str:
+    """Reference SQL (DuckDB) for ``scanner_clients``."""
+    from logward.plans.stages import _parsed_cte
+    return _parsed_cte() + """
+SELECT client_ip, count(DISTINCT CASE WHEN response_code = 404 THEN url END) AS not_found_urls,
+       count(*) FILTER (WHERE response_code = 404) AS not_found, count(*) AS requests,
+       (count(*) FILTER (WHERE response_code = 404)) / count(*) AS share
+FROM requests GROUP BY client_ip
+HAVING count(DISTINCT CASE WHEN response_code = 404 THEN url END) >= 20"""
+
+
+def referrer_host_counts_sql() -> str:
+    """Reference SQL (DuckDB) for ``referrer_host_counts``."""
+    from logward.plans.stages import _parsed_cte
+    return _parsed_cte() + """
+SELECT referrer_host, count(*) AS requests, count(DISTINCT client_ip) AS clients FROM (
+  SELECT client_ip,
+         CASE WHEN referrer = 'UNKNOWN' THEN 'UNKNOWN'
+              WHEN regexp_matches(referrer, '^(?i:https?)://')
+                THEN lower(regexp_extract(referrer, '^(?i:https?)://([^/?#:]*)', 1))
+              ELSE '(other)' END AS referrer_host
+  FROM requests) GROUP BY referrer_host"""

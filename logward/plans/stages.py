@@ -181,3 +181,71 @@ def row_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each published row as the JSON object the sinks send."""
     return published(spark, tables_dir).select(
         "partition", "offset", row_json(PUBLISHED_COLUMNS).alias("json"))
+
+
+# Reference SQL (DuckDB dialect) for the parsing and cleaning queries, over
+# the tables registered as views under their own names. Used as an
+# independent statement of what the queries return.
+
+
+def _parsed_cte() -> str:
+    from logward.functions.access_log import LINE_PATTERN
+    from logward.functions.text import _FOREIGN_DIGIT_CHARS, _FOREIGN_DIGIT_VALUES
+    pat = LINE_PATTERN.replace("'", "''")
+    digits = f"'{_FOREIGN_DIGIT_CHARS}', '{_FOREIGN_DIGIT_VALUES}'"
+    return f"""
+WITH decoded AS (
+  SELECT "partition", "offset", msg_time, batch_id, try(decode(value)) AS t FROM raw_messages
+), unwrapped AS (
+  SELECT *, replace(CASE WHEN starts_with(t, '"') AND ends_with(t, '"')
+                         THEN substr(t, 2, greatest(length(t) - 2, 0)) ELSE t END,
+                    '\\"', '"') AS line
+  FROM decoded WHERE t IS NOT NULL
+), groups AS (
+  SELECT "partition", "offset", msg_time, batch_id,
+         regexp_extract(line, '{pat}', ['g1','g2','g3','g4','g5','g6','g7','g8','g9']) AS g
+  FROM unwrapped WHERE regexp_matches(line, '{pat}')
+), parsed AS (
+  SELECT "partition", "offset", msg_time, batch_id,
+         g.g1 AS client_ip, g.g2 AS "timestamp",
+         CASE WHEN g.g3 = '' THEN 'UNKNOWN' ELSE g.g3 END AS http_method,
+         CASE WHEN g.g4 = '' THEN 'UNKNOWN' ELSE g.g4 END AS url,
+         TRY_CAST(translate(g.g5, {digits}) AS INTEGER) AS response_code,
+         CASE WHEN g.g6 = '-' THEN 0 ELSE TRY_CAST(translate(g.g6, {digits}) AS BIGINT) END
+           AS response_size,
+         CASE WHEN g.g7 IN ('', '-') THEN 'UNKNOWN' ELSE g.g7 END AS referrer,
+         CASE WHEN g.g8 = '' THEN 'UNKNOWN' ELSE g.g8 END AS user_agent,
+         CASE WHEN g.g9 = '' THEN 'NONE' ELSE g.g9 END AS extra_info
+  FROM groups
+), normalized AS (
+  SELECT * REPLACE (trim(lower(url), ' ') AS url) FROM parsed
+), requests AS (
+  SELECT r.* FROM (
+    SELECT arg_min(n, (n.msg_time, n."partition", n."offset")) AS r
+    FROM normalized n GROUP BY client_ip, "timestamp", http_method, url)
+)
+"""
+
+
+def parse_access_log_sql() -> str:
+    """Reference SQL: parsed messages with position."""
+    return _parsed_cte() + """
+SELECT "partition", "offset", client_ip, "timestamp", http_method, url, response_code,
+       response_size, referrer, user_agent, extra_info FROM parsed"""
+
+
+def dedup_requests_sql() -> str:
+    """Reference SQL: one row per request, earliest message kept."""
+    return _parsed_cte() + """
+SELECT "partition", "offset", client_ip, "timestamp", http_method, url, response_code,
+       response_size, referrer, user_agent, extra_info FROM requests"""
+
+
+def response_category_sql() -> str:
+    """Reference SQL: status category of every parsed message."""
+    return _parsed_cte() + """
+SELECT "partition", "offset", response_code,
+       CASE WHEN coalesce(response_code, 200) BETWEEN 200 AND 299 THEN 'Success'
+            WHEN response_code BETWEEN 400 AND 499 THEN 'Client Error'
+            WHEN response_code BETWEEN 500 AND 599 THEN 'Server Error'
+            ELSE 'Other' END AS response_category FROM parsed"""

@@ -77,3 +77,22 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(lag > 3_600_000_000).alias("late_1h"),
                  F.count_if(lag > 86_400_000_000).alias("late_1d"),
                  F.max(lag_s).cast("bigint").alias("max_lag_seconds")))
+
+
+# Reference SQL (DuckDB) for the topic health reports.
+OFFSET_GAP_REPORT_SQL = """
+SELECT "partition", "offset" + 1 AS first_missing, nxt - 1 AS last_missing,
+       nxt - "offset" - 1 AS missing_count
+FROM (SELECT "partition", "offset",
+             lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT "partition", "offset" FROM raw_messages))
+WHERE nxt > "offset" + 1"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT first.p AS "partition", first.o AS "offset", copies, first_time, last_time FROM (
+  SELECT value, count(*) AS copies,
+         arg_min({'p': "partition", 'o': "offset"}, (msg_time, "partition", "offset")) AS first,
+         min(msg_time) AS first_time, max(msg_time) AS last_time
+  FROM (SELECT DISTINCT value, "partition", "offset", msg_time FROM raw_messages
+        WHERE value IS NOT NULL)
+  GROUP BY value HAVING count(*) >= 2)"""
