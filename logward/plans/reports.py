@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logward.functions.access_log import event_time as event_time_of
 from logward.plans import base
+from logward.plans.stages import PARSED_REQUESTS_CTE, TIMED_REQUESTS_CTE
 from logward.schemas import FLAG_COLUMNS
 
 
@@ -223,31 +224,26 @@ def unmatched_geo_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "requests"))
 
 
-def response_size_by_method_sql() -> str:
-    """Reference SQL (DuckDB) for ``response_size_by_method``."""
-    from logward.plans.stages import _parsed_cte
-    return _parsed_cte() + """
+# Reference SQL (DuckDB dialect) for the reports that need only the cleaned
+# requests, over the tables registered as views under their own names.
+
+# Requests, sizes and byte totals per HTTP method.
+RESPONSE_SIZE_BY_METHOD_SQL = PARSED_REQUESTS_CTE + """
 SELECT http_method, count(*) AS requests, count(response_size) AS sized,
        sum(response_size) AS total_bytes, min(response_size) AS min_bytes,
        max(response_size) AS max_bytes, avg(response_size) AS avg_bytes
 FROM requests GROUP BY http_method"""
 
-
-def scanner_clients_sql() -> str:
-    """Reference SQL (DuckDB) for ``scanner_clients``."""
-    from logward.plans.stages import _parsed_cte
-    return _parsed_cte() + """
+# Clients that requested at least 20 distinct missing URLs.
+SCANNER_CLIENTS_SQL = PARSED_REQUESTS_CTE + """
 SELECT client_ip, count(DISTINCT CASE WHEN response_code = 404 THEN url END) AS not_found_urls,
        count(*) FILTER (WHERE response_code = 404) AS not_found, count(*) AS requests,
        (count(*) FILTER (WHERE response_code = 404)) / count(*) AS share
 FROM requests GROUP BY client_ip
 HAVING count(DISTINCT CASE WHEN response_code = 404 THEN url END) >= 20"""
 
-
-def referrer_host_counts_sql() -> str:
-    """Reference SQL (DuckDB) for ``referrer_host_counts``."""
-    from logward.plans.stages import _parsed_cte
-    return _parsed_cte() + """
+# Requests and distinct clients per referring host.
+REFERRER_HOST_COUNTS_SQL = PARSED_REQUESTS_CTE + """
 SELECT referrer_host, count(*) AS requests, count(DISTINCT client_ip) AS clients FROM (
   SELECT client_ip,
          CASE WHEN referrer = 'UNKNOWN' THEN 'UNKNOWN'
@@ -255,3 +251,30 @@ SELECT referrer_host, count(*) AS requests, count(DISTINCT client_ip) AS clients
                 THEN lower(regexp_extract(referrer, '^(?i:https?)://([^/?#:]*)', 1))
               ELSE '(other)' END AS referrer_host
   FROM requests) GROUP BY referrer_host"""
+
+# Requests, clients and bytes per UTC hour and status category.
+HOURLY_TRAFFIC_BY_CATEGORY_SQL = TIMED_REQUESTS_CTE + """
+SELECT date_trunc('hour', event_time) AS hour_start, response_category,
+       count(*) AS requests, count(DISTINCT client_ip) AS clients, sum(response_size) AS bytes
+FROM timed WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+# Distinct clients per UTC day and how many of them were first seen that day.
+NEW_CLIENTS_PER_DAY_SQL = TIMED_REQUESTS_CTE + """, days AS (
+  SELECT client_ip, CAST(event_time AS DATE) AS day FROM timed WHERE event_time IS NOT NULL
+), firsts AS (
+  SELECT day, count(*) AS new_clients FROM (
+    SELECT client_ip, min(day) AS day FROM days GROUP BY client_ip) GROUP BY day
+)
+SELECT d.day, count(DISTINCT d.client_ip) AS clients,
+       coalesce(any_value(f.new_clients), 0) AS new_clients, count(*) AS requests
+FROM days d LEFT JOIN firsts f USING (day) GROUP BY d.day"""
+
+# Server-error share in aligned five-minute windows of request time.
+SERVER_ERROR_WINDOWS_SQL = TIMED_REQUESTS_CTE + """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS requests,
+       count(*) FILTER (WHERE response_category = 'Server Error') AS server_errors,
+       count(*) FILTER (WHERE response_category = 'Client Error') AS client_errors,
+       (count(*) FILTER (WHERE response_category = 'Server Error')) / count(*) AS error_share
+FROM timed WHERE event_time IS NOT NULL GROUP BY 1, 2"""

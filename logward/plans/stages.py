@@ -227,25 +227,53 @@ WITH decoded AS (
 """
 
 
-def parse_access_log_sql() -> str:
-    """Reference SQL: parsed messages with position."""
-    return _parsed_cte() + """
+# Common table expressions ending in ``parsed`` (every parsed message) and
+# ``requests`` (one row per distinct request, earliest message kept).
+PARSED_REQUESTS_CTE = _parsed_cte()
+
+# Parsed messages with their topic position.
+PARSE_ACCESS_LOG_SQL = PARSED_REQUESTS_CTE + """
 SELECT "partition", "offset", client_ip, "timestamp", http_method, url, response_code,
        response_size, referrer, user_agent, extra_info FROM parsed"""
 
-
-def dedup_requests_sql() -> str:
-    """Reference SQL: one row per request, earliest message kept."""
-    return _parsed_cte() + """
+# One row per request, earliest message kept.
+DEDUP_REQUESTS_SQL = PARSED_REQUESTS_CTE + """
 SELECT "partition", "offset", client_ip, "timestamp", http_method, url, response_code,
        response_size, referrer, user_agent, extra_info FROM requests"""
 
-
-def response_category_sql() -> str:
-    """Reference SQL: status category of every parsed message."""
-    return _parsed_cte() + """
+# Status category of every parsed message.
+RESPONSE_CATEGORY_SQL = PARSED_REQUESTS_CTE + """
 SELECT "partition", "offset", response_code,
        CASE WHEN coalesce(response_code, 200) BETWEEN 200 AND 299 THEN 'Success'
             WHEN response_code BETWEEN 400 AND 499 THEN 'Client Error'
             WHEN response_code BETWEEN 500 AND 599 THEN 'Server Error'
             ELSE 'Other' END AS response_category FROM parsed"""
+
+# The cleaned requests with their status category and UTC request time, as
+# one more common table expression ``timed`` after ``requests``.
+TIMED_REQUESTS_CTE = PARSED_REQUESTS_CTE + """, timed AS (
+  SELECT *,
+         CASE WHEN coalesce(response_code, 200) BETWEEN 200 AND 299 THEN 'Success'
+              WHEN response_code BETWEEN 400 AND 499 THEN 'Client Error'
+              WHEN response_code BETWEEN 500 AND 599 THEN 'Server Error'
+              ELSE 'Other' END AS response_category,
+         CASE WHEN substr("timestamp", 4, 3) IN ('Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun',
+                                                 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec')
+               AND regexp_matches("timestamp",
+                     '^[0-9]{2}/.../[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$')
+              THEN try_strptime("timestamp", '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC'
+         END AS event_time
+  FROM requests
+)
+"""
+
+# Log time of every parsed message as a UTC timestamp.
+EVENT_TIME_SQL = PARSED_REQUESTS_CTE + """
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN substr("timestamp", 4, 3) IN ('Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun',
+                                               'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec')
+             AND regexp_matches("timestamp",
+                   '^[0-9]{2}/.../[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$')
+            THEN try_strptime("timestamp", '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC'
+       END AS event_time
+FROM parsed"""

@@ -13,17 +13,21 @@ TABLES = ["raw_messages", "log_archive", "request_records", "analyst_labels",
           "geo_networks", "score_table"]
 
 CASES = {
-    "parse_access_log": (stages.parse_access_log, stages.parse_access_log_sql),
-    "dedup_requests": (stages.dedup_requests, stages.dedup_requests_sql),
-    "response_category": (stages.response_category, stages.response_category_sql),
+    "parse_access_log": (stages.parse_access_log, stages.PARSE_ACCESS_LOG_SQL),
+    "dedup_requests": (stages.dedup_requests, stages.DEDUP_REQUESTS_SQL),
+    "response_category": (stages.response_category, stages.RESPONSE_CATEGORY_SQL),
+    "event_time": (stages.event_time, stages.EVENT_TIME_SQL),
     "response_size_by_method": (reports.response_size_by_method,
-                                reports.response_size_by_method_sql),
-    "scanner_clients": (reports.scanner_clients, reports.scanner_clients_sql),
-    "referrer_host_counts": (reports.referrer_host_counts, reports.referrer_host_counts_sql),
-    "offset_gap_report": (topic.offset_gap_report, lambda: topic.OFFSET_GAP_REPORT_SQL),
-    "redelivery_report": (topic.redelivery_report, lambda: topic.REDELIVERY_REPORT_SQL),
-    "latest_analyst_labels": (labels.latest_analyst_labels,
-                              lambda: labels.LATEST_ANALYST_LABELS_SQL),
+                                reports.RESPONSE_SIZE_BY_METHOD_SQL),
+    "scanner_clients": (reports.scanner_clients, reports.SCANNER_CLIENTS_SQL),
+    "referrer_host_counts": (reports.referrer_host_counts, reports.REFERRER_HOST_COUNTS_SQL),
+    "hourly_traffic_by_category": (reports.hourly_traffic_by_category,
+                                   reports.HOURLY_TRAFFIC_BY_CATEGORY_SQL),
+    "new_clients_per_day": (reports.new_clients_per_day, reports.NEW_CLIENTS_PER_DAY_SQL),
+    "server_error_windows": (reports.server_error_windows, reports.SERVER_ERROR_WINDOWS_SQL),
+    "offset_gap_report": (topic.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL),
+    "redelivery_report": (topic.redelivery_report, topic.REDELIVERY_REPORT_SQL),
+    "latest_analyst_labels": (labels.latest_analyst_labels, labels.LATEST_ANALYST_LABELS_SQL),
 }
 
 
@@ -53,6 +57,6 @@ def test_matches_reference_sql(spark, tables_dir, name):
     query, sql = CASES[name]
     got = sorted((tuple(_norm(v) for v in r) for r in query(spark, tables_dir).collect()),
                  key=repr)
-    want = sorted((tuple(_norm(v) for v in r) for r in run_duckdb(tables_dir, sql())), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in run_duckdb(tables_dir, sql)), key=repr)
     assert len(got) == len(want)
     assert got == want
