@@ -1,15 +1,22 @@
-"""Geolocation: CIDR networks to address ranges, and a bucketed range join.
+"""Geolocation: CIDR networks to address ranges, and a tiered range join.
 
 Spark plans a pure range condition (``addr BETWEEN lo AND hi``) as a
-nested loop. Adding an equality on a bucket (a fixed-width address
-prefix) turns it into a hash join: each range is copied into every bucket
-it touches and each request probes only its own bucket. Networks do not
-overlap, so a request matches at most one range and no aggregate has to
-follow the join; the request count is unchanged.
-
-Bucket widths are arguments. Finer buckets mean fewer candidate ranges
-per probe but more copies of wide networks (a network ``2**(b - len)``
-copies when its prefix is shorter than the bucket width ``b``).
+nested loop. Adding an equality on a bucket (a fixed-width prefix of the
+128-bit address) turns it into a hash join on the bucket with the range
+as a residual condition.
+
+A single bucket width would have to copy a wide network into every bucket
+it covers (an IPv6 /32 into 65,536 buckets of /48), so the table could
+grow without bound. Instead the bucket widths form tiers: each network is
+placed once, in the widest-bucket tier whose width does not exceed its
+prefix length, keyed by its own prefix at that width. A request probes
+each non-empty tier with its address cut to that tier's width (one
+hash-join per tier, each broadcast or shuffled after its size is
+counted). Networks do not overlap, so at most one tier matches and the
+row count is unchanged.
+
+Inside a bucket of tier width ``w`` with next finer tier ``w'`` there are
+at most ``2**(w' - w)`` networks, the candidates a probe compares.
 """
 
 from __future__ import annotations
@@ -18,12 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logward.session import shared_dir
-from logward.functions.ipaddr import (V4_MAPPED_PREFIX, address_hex,
-                                      is_v4_mapped, with_address_hex)
+from logward.functions.ipaddr import address_hex, with_address_hex
 
-DEFAULT_V4_BUCKET_BITS = 24
-DEFAULT_V6_BUCKET_BITS = 48
-# Largest expanded range table that is broadcast instead of shuffled.
+# Bucket widths in bits of the 128-bit address, finest first. IPv4 networks
+# (mapped at bit 96) use 96-120, IPv6 networks the rest; only tiers that
+# hold networks are joined.
+DEFAULT_TIER_BITS = (120, 112, 104, 96, 64, 56, 48, 40, 32, 24, 16, 8, 0)
+# Largest tier table that is broadcast instead of shuffled.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -79,45 +87,38 @@ def geo_ranges(networks: DataFrame) -> DataFrame:
             .drop("valid"))
 
 
-def _check_bits(v4_bits: int, v6_bits: int) -> None:
-    if v4_bits % 4 or not 4 <= v4_bits <= 32:
-        raise ValueError("v4_bucket_bits must be a multiple of 4 between 4 and 32")
-    if v6_bits % 4 or not 4 <= v6_bits <= 60:
-        raise ValueError("v6_bucket_bits must be a multiple of 4 between 4 and 60")
+def _check_tiers(tier_bits) -> tuple[int, ...]:
+    tiers = tuple(tier_bits)
+    if (not tiers or tiers[-1] != 0 or list(tiers) != sorted(set(tiers), reverse=True)
+            or any(w % 4 or not 0 <= w <= 128 for w in tiers)):
+        raise ValueError("tier_bits must be distinct multiples of 4 from at most 128 "
+                         "down to 0, in descending order")
+    return tiers
 
 
-def address_bucket(hex_address: Column, v4_bits: int, v6_bits: int) -> Column:
-    """Bucket key of an address: its first ``v4_bits`` of IPv4 or ``v6_bits``."""
-    return F.when(is_v4_mapped(hex_address),
-                  F.concat(F.lit("4:"), F.substring(hex_address, 25, v4_bits // 4))
-                  ).otherwise(
-                  F.concat(F.lit("6:"), F.substring(hex_address, 1, v6_bits // 4)))
+def address_bucket(hex_address: Column, bits: int) -> Column:
+    """Bucket key of a 32-digit address: its first ``bits`` bits as hex text."""
+    return F.substring(hex_address, 1, bits // 4)
 
 
-def bucketed_ranges(ranges: DataFrame, v4_bits: int = DEFAULT_V4_BUCKET_BITS,
-                    v6_bits: int = DEFAULT_V6_BUCKET_BITS) -> DataFrame:
-    """Copy each range into every bucket it touches (column ``bucket``)."""
-    _check_bits(v4_bits, v6_bits)
+def tiered_ranges(ranges: DataFrame, tier_bits=DEFAULT_TIER_BITS) -> DataFrame:
+    """Each range once, with its tier index and bucket key in that tier."""
+    tiers = _check_tiers(tier_bits)
     first = F.col("first_address")
     # First XOR last has exactly the host bits set.
-    plen128 = 128 - sum(F.bit_count(F.col(f"_x{i}")) for i in range(4))
-    v4 = is_v4_mapped(first) & F.startswith(F.col("last_address"), F.lit(V4_MAPPED_PREFIX))
-    span_bits = F.when(v4, F.greatest(F.lit(v4_bits) - (plen128 - 96), F.lit(0))) \
-                 .otherwise(F.greatest(F.lit(v6_bits) - plen128, F.lit(0)))
-    start = F.when(v4, F.conv(F.substring(first, 25, v4_bits // 4), 16, 10)) \
-             .otherwise(F.conv(F.substring(first, 1, v6_bits // 4), 16, 10)).cast("bigint")
-    digits = F.when(v4, F.lit(v4_bits // 4)).otherwise(F.lit(v6_bits // 4))
-    tag = F.when(v4, F.lit("4:")).otherwise(F.lit("6:"))
     xor_chunks = {f"_x{i}": a.bitwiseXOR(b) for i, (a, b) in
                   enumerate(zip(_chunks(first), _chunks(F.col("last_address"))))}
+    plen = 128 - sum(F.bit_count(F.col(f"_x{i}")) for i in range(4))
+    fits = [F.col("_plen") >= w for w in tiers]
+    tier = F.when(fits[0], F.lit(0))
+    bucket = F.when(fits[0], address_bucket(first, tiers[0]))
+    for i, w in enumerate(tiers[1:], 1):
+        tier = tier.when(fits[i], F.lit(i))
+        bucket = bucket.when(fits[i], address_bucket(first, w))
     return (ranges.withColumns(xor_chunks)
-            .withColumn("_span", span_bits)
-            .withColumn("_start", start)
-            .withColumn("_i", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                    _pow2(F.col("_span")) - 1)))
-            .withColumn("bucket", F.concat(tag, F.lpad(F.lower(F.hex(F.col("_start") + F.col("_i"))),
-                                                       digits, "0")))
-            .select("bucket", "first_address", "last_address", "city", "country"))
+            .withColumn("_plen", plen)
+            .select(tier.alias("tier"), bucket.alias("bucket"), "first_address",
+                    "last_address", "city", "country"))
 
 
 def _label(city: Column, country: Column) -> Column:
@@ -127,8 +128,7 @@ def _label(city: Column, country: Column) -> Column:
 
 
 def geo_lookup(df: DataFrame, ranges: DataFrame, address_col: str = "client_ip",
-               v4_bucket_bits: int = DEFAULT_V4_BUCKET_BITS,
-               v6_bucket_bits: int = DEFAULT_V6_BUCKET_BITS,
+               tier_bits=DEFAULT_TIER_BITS,
                broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Add ``geo_location``: ``City, Country`` of the client's network.
 
@@ -137,29 +137,33 @@ def geo_lookup(df: DataFrame, ranges: DataFrame, address_col: str = "client_ip",
     outside every network gets the single word ``Unknown``. Every input
     row is kept, once. ``ranges`` is the output of ``geo_ranges``.
 
-    The expanded range table is broadcast when it has at most
+    Each tier's table is broadcast when it has at most
     ``broadcast_max_rows`` rows (counted, not estimated); otherwise both
     sides are shuffled on the bucket and adaptive execution splits hot
     buckets.
     """
-    table = bucketed_ranges(ranges, v4_bucket_bits, v6_bucket_bits).select(
-        F.col("bucket").alias("__geo_bucket"), F.col("first_address").alias("__geo_first"),
-        F.col("last_address").alias("__geo_last"), F.col("city").alias("__geo_city"),
-        F.col("country").alias("__geo_country"))
-    # Materialise the small expanded table once (reliably, in the shared
-    # checkpoint folder): its row count is then known, and streams do not
-    # re-parse the networks on every micro-batch.
-    shared_dir(table.sparkSession)
-    table = table.checkpoint()
-    if table.count() <= broadcast_max_rows:
-        table = F.broadcast(table)
-    probe = (with_address_hex(df, address_col, "__geo_addr", strip=True)
-             .withColumn("__geo_key", address_bucket(F.col("__geo_addr"),
-                                                     v4_bucket_bits, v6_bucket_bits)))
-    cond = ((F.col("__geo_key") == F.col("__geo_bucket"))
-            & F.col("__geo_addr").between(F.col("__geo_first"), F.col("__geo_last")))
-    joined = probe.join(table, cond, "left")
-    label = F.when(F.col("__geo_first").isNotNull(),
-                   _label(F.col("__geo_city"), F.col("__geo_country"))
-                   ).otherwise(F.lit("Unknown"))
-    return joined.select(*[F.col(c) for c in df.columns], label.alias("geo_location"))
+    tiers = _check_tiers(tier_bits)
+    # Materialise the small tiered table once (reliably, in the shared
+    # checkpoint folder): its size per tier is then known, and streams do
+    # not re-parse the networks on every micro-batch.
+    shared_dir(ranges.sparkSession)
+    table = tiered_ranges(ranges, tiers).checkpoint()
+    sizes = {r["tier"]: r["n"] for r in
+             table.groupBy("tier").agg(F.count(F.lit(1)).alias("n")).collect()}
+    probe = with_address_hex(df, address_col, "__geo_addr", strip=True)
+    labels = []
+    for i in sorted(sizes):
+        part = table.where(F.col("tier") == i).select(
+            F.col("bucket").alias(f"__geo_bucket{i}"), F.col("first_address").alias(f"__geo_first{i}"),
+            F.col("last_address").alias(f"__geo_last{i}"), F.col("city").alias(f"__geo_city{i}"),
+            F.col("country").alias(f"__geo_country{i}"))
+        if sizes[i] <= broadcast_max_rows:
+            part = F.broadcast(part)
+        probe = probe.withColumn(f"__geo_key{i}", address_bucket(F.col("__geo_addr"), tiers[i]))
+        cond = ((F.col(f"__geo_key{i}") == F.col(f"__geo_bucket{i}"))
+                & F.col("__geo_addr").between(F.col(f"__geo_first{i}"), F.col(f"__geo_last{i}")))
+        probe = probe.join(part, cond, "left")
+        labels.append(F.when(F.col(f"__geo_first{i}").isNotNull(),
+                             _label(F.col(f"__geo_city{i}"), F.col(f"__geo_country{i}"))))
+    label = F.coalesce(*labels, F.lit("Unknown"))
+    return probe.select(*[F.col(c) for c in df.columns], label.alias("geo_location"))

@@ -213,3 +213,33 @@ def test_delivery_never_raises(spark):
         json.loads(body)
         return 200
     assert all(r.delivered for r in alerts.deliver_payloads(payloads, ok).collect())
+
+
+def test_geo_wide_networks(spark):
+    # Made-up networks of every width, including blocks wider than any
+    # bucket and IPv6 blocks that cover the IPv4-mapped space. Networks in
+    # one set do not overlap.
+    from brute import geo_label, network_range
+    sets = [
+        [("0.0.0.0/1", "Low", "Half"), ("192.0.0.0/9", "Wide", "Nine"),
+         ("192.168.0.0/16", "Mid", "Sixteen"), ("192.169.4.0/22", "Narrow", "TwentyTwo"),
+         ("192.169.9.7/32", "Single", "Host"), ("2001::/16", "Big", "Six"),
+         ("2002:ab00::/24", "Med", "Six"), ("2003::1/128", "Lone", "Six"),
+         ("fe80::/10", None, "Link")],
+        [("::/64", "Zero", "Six"), ("2001::/16", "Big", "Six")],
+        [("::ffff:0:0/96", "All", "Mapped")],
+        [("::/0", "Rest", "World")],
+    ]
+    clients = ["1.2.3.4", "127.255.255.255", "128.0.0.0", "192.1.2.3", "192.168.77.1",
+               "192.169.7.255", "192.169.8.0", "192.169.9.7", "192.169.9.8", "2001:ffff::1",
+               "2002:abff:1::", "2002:ac00::", "2003::1", "2003::2", "fe80::1",
+               "febf:ffff::", "::1", "200.1.1.1", "ffff::"]
+    df = spark.createDataFrame([(c,) for c in clients], "client_ip string")
+    for rows in sets:
+        nets = spark.createDataFrame(rows, "network string, city string, country string")
+        parsed = sorted(network_range(n)[1:] + (c, k) for n, c, k in rows)
+        got = {r.client_ip: r.geo_location
+               for r in geo.geo_lookup(df, geo.geo_ranges(nets)).collect()}
+        assert len(got) == len(clients)
+        for c in clients:
+            assert got[c] == geo_label(c, parsed), (rows, c)
