@@ -5,6 +5,7 @@ import json
 import math
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from logward.plans import (approx, base, campaigns, labels, reports, sessions,
@@ -96,6 +97,25 @@ def test_campaigns_match_union_find(spark, tables_dir):
     assert got == expected
 
 
+@pytest.mark.parametrize("order", ["rising", "falling", "shuffled"])
+def test_connected_clients_long_chain(spark, order):
+    # A made-up chain of 400 clients, each sharing one URL with the next:
+    # the component's diameter is 800 edges, far more than the round limit,
+    # so this passes only because labels jump along the chain.
+    import random
+    names = [f"c{i:04d}" for i in range(400)]
+    if order == "falling":
+        names.reverse()
+    elif order == "shuffled":
+        random.Random(7).shuffle(names)
+    edges = [(names[i], f"/u{i}") for i in range(400)] + \
+            [(names[i + 1], f"/u{i}") for i in range(399)] + [("lone", "/alone")]
+    df = spark.createDataFrame(edges, "client_ip string, url string")
+    got = {r.client_ip: r.group_id
+           for r in campaigns.connected_clients(df, max_rounds=20).collect()}
+    assert got == {**{n: "c0000" for n in names}, "lone": "lone"}
+
+
 def test_latest_labels_and_evaluation(spark, tables_dir):
     labs = pq.read_table(f"{tables_dir}/analyst_labels.parquet").to_pylist()
     cur = {}
