@@ -160,3 +160,21 @@ def run_append(stream: DataFrame, path: str, checkpoint: str,
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def start_stage_tap(stream: DataFrame, checkpoint: str, num_rows: int = 20,
+                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Print the first ``num_rows`` new rows of a stage on each trigger.
+
+    A debugging view of any stage (raw messages, parsed requests, enriched
+    rows); the console sink prints on the driver, so only a bounded number
+    of rows per micro-batch is shown while the stage itself runs in full.
+    """
+    writer = (stream.writeStream.format("console").outputMode("append")
+              .option("truncate", "false").option("numRows", str(num_rows))
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
