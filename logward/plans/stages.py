@@ -195,16 +195,18 @@ def _parsed_cte() -> str:
     digits = f"'{_FOREIGN_DIGIT_CHARS}', '{_FOREIGN_DIGIT_VALUES}'"
     return f"""
 WITH decoded AS (
-  SELECT "partition", "offset", msg_time, batch_id, try(decode(value)) AS t FROM raw_messages
+  SELECT "partition", "offset", msg_time, batch_id, value IS NULL AS no_value,
+         try(decode(value)) AS t FROM raw_messages
 ), unwrapped AS (
-  SELECT *, replace(CASE WHEN starts_with(t, '"') AND ends_with(t, '"')
-                         THEN substr(t, 2, greatest(length(t) - 2, 0)) ELSE t END,
-                    '\\"', '"') AS line
-  FROM decoded WHERE t IS NOT NULL
+  SELECT *, coalesce(regexp_matches(line, '{pat}'), false) AS parses FROM (
+    SELECT *, replace(CASE WHEN starts_with(t, '"') AND ends_with(t, '"')
+                           THEN substr(t, 2, greatest(length(t) - 2, 0)) ELSE t END,
+                      '\\"', '"') AS line
+    FROM decoded)
 ), groups AS (
   SELECT "partition", "offset", msg_time, batch_id,
          regexp_extract(line, '{pat}', ['g1','g2','g3','g4','g5','g6','g7','g8','g9']) AS g
-  FROM unwrapped WHERE regexp_matches(line, '{pat}')
+  FROM unwrapped WHERE parses
 ), parsed AS (
   SELECT "partition", "offset", msg_time, batch_id,
          g.g1 AS client_ip, g.g2 AS "timestamp",
@@ -241,6 +243,18 @@ DEDUP_REQUESTS_SQL = PARSED_REQUESTS_CTE + """
 SELECT "partition", "offset", client_ip, "timestamp", http_method, url, response_code,
        response_size, referrer, user_agent, extra_info FROM requests"""
 
+# Message text with the producer's envelope undone, for well-formed UTF-8.
+UNWRAP_ENVELOPE_SQL = PARSED_REQUESTS_CTE + """
+SELECT "partition", "offset", line AS log_entry FROM unwrapped WHERE t IS NOT NULL"""
+
+# Messages that do not parse, with the reason and the unwrapped text.
+REJECTED_LINES_SQL = PARSED_REQUESTS_CTE + """
+SELECT "partition", "offset",
+       CASE WHEN no_value THEN 'null_value' WHEN t IS NULL THEN 'invalid_utf8'
+            ELSE 'no_match' END AS reason,
+       line AS log_entry
+FROM unwrapped WHERE NOT parses"""
+
 # Status category of every parsed message.
 RESPONSE_CATEGORY_SQL = PARSED_REQUESTS_CTE + """
 SELECT "partition", "offset", response_code,

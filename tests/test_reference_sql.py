@@ -17,6 +17,8 @@ CASES = {
     "dedup_requests": (stages.dedup_requests, stages.DEDUP_REQUESTS_SQL),
     "response_category": (stages.response_category, stages.RESPONSE_CATEGORY_SQL),
     "event_time": (stages.event_time, stages.EVENT_TIME_SQL),
+    "unwrap_envelope": (stages.unwrap_envelope, stages.UNWRAP_ENVELOPE_SQL),
+    "rejected_lines": (stages.rejected_lines, stages.REJECTED_LINES_SQL),
     "response_size_by_method": (reports.response_size_by_method,
                                 reports.RESPONSE_SIZE_BY_METHOD_SQL),
     "scanner_clients": (reports.scanner_clients, reports.SCANNER_CLIENTS_SQL),
