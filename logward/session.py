@@ -64,6 +64,30 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+                 max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of stored messages.
+
+    Scan splits and shuffle partitions are sized to ``partition_bytes``
+    (the parsed and de-duplicated rows are about the size of the input, so
+    the same count fits both); adaptive execution then merges partitions
+    that come out small and splits skewed join partitions (a hot client or
+    URL). Broadcasts stay at Spark's size threshold; the jobs broadcast
+    their lookup tables only after counting them.
+    """
+    partitions = max(1, min(max_shuffle_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

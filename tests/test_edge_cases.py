@@ -243,3 +243,13 @@ def test_geo_wide_networks(spark):
         assert len(got) == len(clients)
         for c in clients:
             assert got[c] == geo_label(c, parsed), (rows, c)
+
+
+def test_cluster_conf_sizes_partitions():
+    from logward.session import cluster_conf
+    conf = cluster_conf(100 * (1 << 40))
+    assert conf["spark.sql.shuffle.partitions"] == "100000"
+    assert cluster_conf(1 << 30)["spark.sql.shuffle.partitions"] == "4"
+    assert cluster_conf(0)["spark.sql.shuffle.partitions"] == "1"
+    assert int(cluster_conf(10 << 40, partition_bytes=1 << 30)["spark.sql.shuffle.partitions"]) \
+        == 10 * 1024
