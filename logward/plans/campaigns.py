@@ -77,9 +77,16 @@ def connected_clients(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def attack_campaign_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flagged client: its campaign, campaign size and flagged URL count."""
-    flagged = base.flagged(spark, tables_dir).where(
-        F.greatest(*[F.col(c) for c in FLAG_COLUMNS]) == 1)
-    edges = flagged.select("client_ip", "url").distinct()
+    # One row per (client, URL), flagged when the URL carries any threat
+    # flag. The test comes after the grouping: a filter on the flags alone
+    # would be pushed below the projection that computes them and inline
+    # the whole URL decoding into the condition once per flag.
+    any_flag = F.greatest(*[F.col(c) for c in FLAG_COLUMNS])
+    shared_dir(spark)
+    edges = (base.flagged(spark, tables_dir).groupBy("client_ip", "url")
+             .agg(F.max(any_flag).alias("_flag"))
+             .where(F.col("_flag") == 1).drop("_flag")
+             .checkpoint())
     groups = connected_clients(edges)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     urls = edges.groupBy("client_ip").agg(F.count(F.lit(1)).alias("flagged_urls"))
