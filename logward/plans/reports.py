@@ -64,6 +64,7 @@ def top_flagged_clients(spark: SparkSession, tables_dir: str, top: int = 20) ->
     # A top-k report: the limit is the feature. Spark plans this as a
     # per-partition top-k followed by one small merge.
     ranked = totals.orderBy(F.desc("flagged"), F.asc("client_ip")).limit(top)
+    # Numbering runs over the ``top`` rows only, so one partition is enough.
     w = Window.orderBy(F.desc("flagged"), F.asc("client_ip"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"),
                          "client_ip", "flagged", "requests", "anomalies")
