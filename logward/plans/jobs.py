@@ -29,8 +29,15 @@ from logward.sources.tables import read_table
 
 
 def write_published(df: DataFrame, path: str) -> None:
-    """Write published rows partitioned by event date (``event_day``)."""
+    """Write published rows partitioned by event date (``event_day``).
+
+    Rows are rebalanced on the day first: without it every task writes one
+    file per day it holds (tasks times days files). Adaptive execution
+    splits a large day into advisory-sized tasks and merges small ones, so
+    each day gets a few right-sized files and a hot day still spreads out.
+    """
     (df.withColumn("event_day", F.to_date("event_time"))
+     .hint("rebalance", "event_day")
      .write.mode("overwrite").partitionBy("event_day").parquet(path))
 
 

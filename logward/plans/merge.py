@@ -33,7 +33,10 @@ def client_daily_stats(rows: DataFrame) -> DataFrame:
 
 def merge_days(rows: DataFrame, table_path: str) -> None:
     """Upsert the statistics of the whole days in ``rows`` into the table."""
+    # Rebalanced on the day so each day partition gets a few right-sized
+    # files rather than one per task.
     (client_daily_stats(rows)
+     .hint("rebalance", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day")
