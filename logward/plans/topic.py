@@ -96,3 +96,31 @@ SELECT first.p AS "partition", first.o AS "offset", copies, first_time, last_tim
   FROM (SELECT DISTINCT value, "partition", "offset", msg_time FROM raw_messages
         WHERE value IS NOT NULL)
   GROUP BY value HAVING count(*) >= 2)"""
+
+
+def _late_arrival_sql() -> str:
+    from logward.plans.stages import PARSED_REQUESTS_CTE
+    return PARSED_REQUESTS_CTE + """, timed_messages AS (
+  SELECT msg_time,
+         CASE WHEN substr("timestamp", 4, 3) IN ('Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun',
+                                                 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec')
+               AND regexp_matches("timestamp",
+                     '^[0-9]{2}/.../[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$')
+              THEN try_strptime("timestamp", '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC'
+         END AS event_time
+  FROM (SELECT DISTINCT "partition", "offset", msg_time, "timestamp" FROM parsed)
+), lagged AS (
+  SELECT msg_time, event_time, epoch_us(msg_time) - epoch_us(event_time) AS lag
+  FROM timed_messages
+)
+SELECT date_trunc('hour', msg_time) AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE event_time IS NULL) AS no_time,
+       count(*) FILTER (WHERE lag > 60000000) AS late_1m,
+       count(*) FILTER (WHERE lag > 3600000000) AS late_1h,
+       count(*) FILTER (WHERE lag > 86400000000) AS late_1d,
+       CAST(max(floor(lag / 1000000)) AS BIGINT) AS max_lag_seconds
+FROM lagged GROUP BY 1"""
+
+
+# Messages, missing request times and lateness per UTC hour of broker time.
+LATE_ARRIVAL_REPORT_SQL = _late_arrival_sql()

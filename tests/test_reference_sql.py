@@ -29,6 +29,7 @@ CASES = {
     "server_error_windows": (reports.server_error_windows, reports.SERVER_ERROR_WINDOWS_SQL),
     "offset_gap_report": (topic.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL),
     "redelivery_report": (topic.redelivery_report, topic.REDELIVERY_REPORT_SQL),
+    "late_arrival_report": (topic.late_arrival_report, topic.LATE_ARRIVAL_REPORT_SQL),
     "latest_analyst_labels": (labels.latest_analyst_labels, labels.LATEST_ANALYST_LABELS_SQL),
 }
 
