@@ -99,3 +99,19 @@ def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
                   .alias("anomalies"))
             .select("client_ip", "session_start", "session_end", "requests", "urls",
                     "flagged", "anomalies"))
+
+
+def _request_gaps_sql() -> str:
+    from logward.plans.stages import TIMED_REQUESTS_CTE
+    return TIMED_REQUESTS_CTE + """
+SELECT client_ip, "timestamp", http_method, url, event_time,
+       row_number() OVER w AS seq,
+       CAST(floor((epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 1000000)
+            AS BIGINT) AS gap_seconds
+FROM timed WHERE event_time IS NOT NULL
+WINDOW w AS (PARTITION BY client_ip ORDER BY event_time, "partition", "offset")"""
+
+
+# Reference SQL (DuckDB): each client's requests in time order with the gap
+# in whole seconds since the previous one.
+CLIENT_REQUEST_GAPS_SQL = _request_gaps_sql()

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from logward.plans import labels, reports, stages, topic
+from logward.plans import labels, reports, sessions, stages, topic
 
 TABLES = ["raw_messages", "log_archive", "request_records", "analyst_labels",
           "geo_networks", "score_table"]
@@ -30,6 +30,7 @@ CASES = {
     "offset_gap_report": (topic.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL),
     "redelivery_report": (topic.redelivery_report, topic.REDELIVERY_REPORT_SQL),
     "late_arrival_report": (topic.late_arrival_report, topic.LATE_ARRIVAL_REPORT_SQL),
+    "client_request_gaps": (sessions.client_request_gaps, sessions.CLIENT_REQUEST_GAPS_SQL),
     "latest_analyst_labels": (labels.latest_analyst_labels, labels.LATEST_ANALYST_LABELS_SQL),
 }
 
