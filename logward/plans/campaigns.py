@@ -4,15 +4,7 @@ Clients and flagged URLs form a bipartite graph; a campaign is a
 connected component, named by its smallest client address. Each URL first
 becomes a star (every client of the URL linked to its smallest client, so
 edges stay linear in the input and no pairs are formed). Components of the
-client graph are then found with alternating large-star and small-star
-rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
-2014), which converge in O(log^2 n) rounds whatever the order of the
-addresses; at the end every component is a star around its smallest
-client. Each step is a grouped ``min`` (map-side partial) and a join back
-on the node, so a URL or client shared by a third of all rows still sends
-one row per map task into the aggregation. Each step's edges are
-checkpointed into the shared checkpoint folder, which cuts lineage and
-lets a lost executor recompute one step at most.
+client graph are then found by ``operators.components``.
 """
 
 from __future__ import annotations
@@ -20,59 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logward.operators.components import connected_components
 from logward.plans import base
 from logward.schemas import FLAG_COLUMNS
 from logward.session import shared_dir
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Undirected edge set from pairs ``(a, b)`` with ``a != b``."""
-    return pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbour."""
-    low = edges.groupBy("a").agg(F.min("b").alias("m"))
-    low = low.select("a", F.least("a", "m").alias("m"))
-    out = (edges.join(low, "a").where(F.col("b") > F.col("a"))
-           .select(F.col("b").alias("a"), F.col("m").alias("b")))
-    return _both_ways(out)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    lower = edges.where(F.col("b") < F.col("a"))
-    low = lower.groupBy("a").agg(F.min("b").alias("m"))
-    out = (lower.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-           .where(F.col("a") != F.col("b"))
-           .union(low.select("a", F.col("m").alias("b"))))
-    return _both_ways(out)
-
-
 def connected_clients(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``edges(client_ip, url)`` to ``(client_ip, group_id)``, exact.
-
-    Stops when a round changes no edge (the driver sees only counts).
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    """``edges(client_ip, url)`` to ``(client_ip, group_id)``, exact."""
+    shared_dir(edges.sparkSession)
     edges = edges.distinct().checkpoint()
     clients = edges.select("client_ip").distinct()
     star = edges.groupBy("url").agg(F.min("client_ip").alias("b"))
-    graph = _both_ways(edges.join(star, "url").where(F.col("client_ip") != F.col("b"))
-                       .select(F.col("client_ip").alias("a"), "b")).checkpoint()
-    size = graph.count()
-    for _ in range(max_rounds):
-        new = _small_star(_large_star(graph).checkpoint()).checkpoint()
-        new_size = new.count()
-        same = new_size == size and new.join(graph, ["a", "b"], "left_anti").limit(1).count() == 0
-        graph, size = new, new_size
-        if same:
-            centre = graph.groupBy("a").agg(F.min("b").alias("m"))
-            return (clients.join(centre, clients["client_ip"] == centre["a"], "left")
-                    .select("client_ip",
-                            F.least("client_ip", F.coalesce("m", "client_ip")).alias("group_id")))
-    raise RuntimeError(f"components still changing after {max_rounds} rounds")
+    links = edges.join(star, "url").select(F.col("client_ip").alias("a"), "b")
+    groups = connected_components(links, max_rounds)
+    return (clients.join(groups, clients["client_ip"] == groups["node"], "left")
+            .select("client_ip", F.coalesce("component", "client_ip").alias("group_id")))
 
 
 def attack_campaign_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

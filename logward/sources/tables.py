@@ -2,32 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    A small Parquet file with one row group is read by one task, which
-    would then also run every per-row expression of the job alone. Large
-    inputs already have at least as many splits as cores and are returned
-    unchanged, so no shuffle is added to them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``tables_dir``.
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               spread: int | None = None) -> DataFrame:
+    """Read table ``name``, stored as ``<name>.parquet`` under ``tables_dir``.
 
-    A table is either ``<name>.parquet`` (a file or a folder of part
-    files) or a folder ``<name>``.
+    The folder may be in any store that Spark reads. ``spread`` deals the
+    rows over that many partitions, for a small file that one task would
+    otherwise read and process alone; by default no shuffle is added.
     """
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(tables_dir, name)):
-        path = os.path.join(tables_dir, name)
-    return balanced(spark.read.parquet(path))
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return table.repartition(spread) if spread else table
