@@ -6,11 +6,11 @@ share enough shingles with it (the T-occurrence problem) and runs in three
 steps, each linear in the table:
 
 1. *Screen.* Of a set of n shingles at most a fifth can be missing from a
-   partner. So among the n/5 + t shingles with the smallest hashes, at
-   least t also rank among the partner's smallest. Sets without t such
+   partner. So among the n/5 + t shingles with the smallest hashes, its
+   head, at least t are also in the partner's head. Sets without t such
    shared shingles have no partner and drop out; most texts do.
-2. *Group.* For each remaining set, the inverted lists of its shared head
-   shingles are ordered by length. Partners share t lists, so they share
+2. *Group.* For each remaining set the screen is repeated with a larger t,
+   and the inverted lists of its shared head shingles are ordered by length. Partners share t lists, so they share
    one even without the t - 1 longest. Every list left names its hub, the
    set best covered by shared shingles, and linked sets meet in at least
    one hub's group. Near copies of one text meet in the group of that text.
@@ -40,6 +40,9 @@ from logward.operators.components import connected_components
 
 WIDTH = 5
 PERCENT = 80
+#: Divisors of the head's size (t = n / divisor): a small head screens all
+#: texts, a larger one sifts what is left more finely.
+SCREEN, GROUP = 20, 5
 #: Sets in one block of a group; a search holds two blocks in memory.
 BLOCK_SETS = 500
 
@@ -53,14 +56,15 @@ def least_overlap(n: np.ndarray | int) -> np.ndarray | int:
     return -(-PERCENT * n // 100)
 
 
-def spare(n: np.ndarray | int) -> np.ndarray | int:
-    """Shared head shingles asked of a set of ``n`` (t in the screen)."""
-    return n // 20 + 1
+def head(shingles: np.ndarray, part: int) -> np.ndarray:
+    """The smallest hashes of a set: any partner's head holds at least n / ``part`` of them."""
+    n = len(shingles)
+    return shingles[:n - least_overlap(n) + n // part + 1]
 
 
-def head(shingles: np.ndarray) -> np.ndarray:
-    n = len(shingles)
-    return shingles[:n - least_overlap(n) + spare(n)]
+def head_overlap(n: Column, part: int) -> Column:
+    """Head shingles that a set of ``n`` shares with its smallest possible partner, at least."""
+    return (F.floor(F.ceil(n * PERCENT / 100) / part) + 1).cast("int")
 
 
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
@@ -87,7 +91,7 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first = np.unique(digests, return_index=True)
         heads = [np.empty(0, np.uint64)] * len(sets)
         for k in first:
-            heads[k] = head(sets[k])
+            heads[k] = head(sets[k], SCREEN)
         owner = np.repeat(np.arange(len(sets)), [len(h) for h in heads])
         every = np.concatenate([*heads, np.empty(0, np.uint64)])
         order = np.argsort(every, kind="stable")
@@ -108,7 +112,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(_texts(batch.column(1)), WIDTH))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([_digest(s) for s in sets], pa.int64()), _list_array([head(s) for s in sets]),
+            [pa.array([_digest(s) for s in sets], pa.int64()), _list_array([head(s, GROUP) for s in sets]),
              pa.array([s.tobytes() for s in sets], pa.binary())],
             ["digest", "head", "shingles"])
 
@@ -202,9 +206,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("digest").agg(F.count("*").alias("shared")))
     classes = heads.where("n > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.max("known").alias("known"))
-    enough = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 20) + 1
     screened = stored(classes.join(shared, "digest", "left")
-                      .where(F.coalesce("shared", F.lit(0)) + F.col("known") >= enough)
+                      .where(F.coalesce("shared", F.lit(0)) + F.col("known")
+                             >= head_overlap(F.col("n"), SCREEN))
                       .select("id"), "screened-sets")
     sets = stored(texts.join(screened, "id", "left_semi").distinct()
                   .mapInArrow(_whole_sets, "digest long, head array<long>, shingles binary"), "shingle-sets")
@@ -213,11 +217,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads_left = sets.select("digest", F.explode("head").alias("shingle"))
     lengths = stored(heads_left.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1"),
                      "list-lengths")
-    size = F.length("shingles") / 8
-    asked = F.floor(F.ceil(size * PERCENT / 100) / 20) + 1
+    asked = head_overlap(F.length("shingles") / 8, GROUP)
     by_set = (heads_left.join(lengths, "shingle").groupBy("digest")
               .agg(F.sort_array(F.collect_list(F.struct("length", "shingle"))).alias("lists"))
-              .join(sets.select("digest", asked.cast("int").alias("asked"), F.size("head").alias("heads")), "digest")
+              .join(sets.select("digest", asked.alias("asked"), F.size("head").alias("heads")), "digest")
               .where(F.size("lists") >= F.col("asked")))
     short = stored(by_set.select(
         "digest", (F.size("lists") / F.col("heads")).alias("cover"),
