@@ -7,10 +7,13 @@ operator's work without the texts.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logward.llm import exact, mixing, near, packing, quality, sharding
+from logward.llm import exact, fingerprints, mixing, near, neighbours, packing, quality, sharding, warc
 from logward.sources.tables import read_table
 
 SHARDS = 8
@@ -59,3 +62,31 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents with equal texts; the smallest id of each group stays."""
     return (exact.copy_groups(read_table(spark, tables_dir, "documents"))
             .withColumnsRenamed({"id": "doc_id", "digest": "text_sha256"}))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and a version with its last quarter overwritten by the next one."""
+    docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+              "edited_fingerprint string, near_edited double, near_next double")
+
+    def describe(ids: list[int], texts: list[str]) -> pa.RecordBatch:
+        quarters = [len(t) // 4 for t in texts[:-1]]
+        edited = [t[:len(t) - q] + following[:q]
+                  for t, q, following in zip(texts[:-1], quarters, texts[1:], strict=True)]
+        own, new = fingerprints.passages(texts), fingerprints.passages(edited)
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in (
+            ids, [len(t) for t in texts[:-1]],
+            [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in edited],
+            fingerprints.Sketches.of(own[:-1]).texts(), fingerprints.Sketches.of(new).texts(),
+            fingerprints.likeness(own[:-1], new),
+            fingerprints.likeness(own[:-1], own[1:]),
+        )], [field.split()[0] for field in schema.split(", ")])
+
+    return neighbours.map_neighbours(docs, describe, schema)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read them back; one row per record."""
+    return warc.read_archives(warc.write_archives(read_table(spark, tables_dir, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
