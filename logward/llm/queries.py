@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logward.llm import exact, fingerprints, mixing, near, neighbours, packing, quality, sharding, warc
+from logward.llm import exact, fingerprints, lines, mixing, near, neighbours, packing, quality, sharding, warc
 from logward.sources.tables import read_table
 
 SHARDS = 8
@@ -90,3 +90,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and read them back; one row per record."""
     return warc.read_archives(warc.write_archives(read_table(spark, tables_dir, "pages"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the lines that an earlier line of the corpus matches."""
+    return (lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+            .withColumnRenamed("id", "doc_id"))
