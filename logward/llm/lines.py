@@ -82,6 +82,22 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(_digests(sets)), _arrays(sets)], ["digest", "shingles"])
 
 
+def _matching(earlier: DataFrame, later: DataFrame, sets: DataFrame) -> DataFrame:
+    """Digests of ``later`` lines that match one of the ``earlier`` lines standing before them."""
+    a, b = earlier.alias("a"), later.alias("b")
+    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    possible = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.first") < F.col("b.first"))
+                    & (100 * small >= PERCENT * large)
+                    & ((100 + PERCENT) * possible >= PERCENT * (small + large)))
+             .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct())
+    overlap = F.size(F.array_intersect("in_a", "in_b"))
+    return (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("in_a")), "a")
+            .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("in_b")), "b")
+            .where(100 * overlap >= PERCENT * (F.size("in_a") + F.size("in_b") - overlap))
+            .select(F.col("b").alias("digest")).distinct())
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(id, line)`` of each line of ``docs(id, text)`` that matches an earlier one.
 
@@ -99,29 +115,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = stored(lines.select("digest", "n", F.posexplode("prefix").alias("place", "shingle"))
                     .withColumns({"low": F.min("digest").over(lists), "high": F.max("digest").over(lists)})
                     .where("low < high").select("digest", "n", "place", "shingle").distinct(), "shared-shingles")
-    a, b = shared.alias("a"), shared.alias("b")
-    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    possible = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = stored(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.digest") < F.col("b.digest"))
-                          & (100 * small >= PERCENT * large)
-                          & ((100 + PERCENT) * possible >= PERCENT * (small + large)))
-                   .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct(), "line-pairs")
-
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+    wanted = shared.select("digest").distinct()
     homes = wanted.join(firsts, "digest").select("first.id").distinct()
     sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, shingles array<long>")
                   .join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "line-sets")
-    overlap = F.size(F.array_intersect("in_a", "in_b"))
-    matches = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("in_a")), "a")
-               .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("in_b")), "b")
-               .where(100 * overlap >= PERCENT * (F.size("in_a") + F.size("in_b") - overlap)).select("a", "b"))
-    both = stored(matches, "line-matches")
-    both = both.union(both.select("b", "a"))
-    earlier = (both.join(firsts.withColumnRenamed("digest", "b"), "b").groupBy(F.col("a").alias("digest"))
-               .agg(F.min("first").alias("match")))
-    earliest = firsts.join(earlier, "digest", "left").select(
-        "digest", F.least("first", F.coalesce("match", "first")).alias("first"))
-    return lines.join(earliest, "digest").where(F.struct("id", "line") > F.col("first")).select("id", "line").distinct()
+
+    # A line that matches the earliest line of a list is settled; only the others look at whole lists.
+    lists = stored(shared.join(firsts, "digest"), "line-lists")
+    leaders = lists.groupBy("shingle").agg(F.min(F.struct("first", "digest", "n", "place")).alias("a"))
+    settled = stored(_matching(leaders.select("shingle", "a.*"), lists, sets), "settled-lines")
+    open_lists = lists.join(settled, "digest", "left_anti")
+    repeats = settled.union(_matching(lists, open_lists, sets))
+    earliest = firsts.join(repeats.withColumn("repeats", F.lit(True)), "digest", "left").select(
+        "digest", F.when(F.col("repeats").isNull(), F.col("first")).alias("first"))
+    return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
