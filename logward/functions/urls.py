@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def normalize_url(url: Column) -> Column:
     """Lower-case the URL and remove leading and trailing U+0020 spaces.
 
-    Tabs and other white space stay; nothing is decoded.
+    Each character is mapped to its simple lower-case form; the two that
+    full lower-casing treats otherwise (dotted I, final sigma) are mapped
+    first. Tabs and other white space stay; nothing is decoded.
     """
-    return F.btrim(F.lower(url), F.lit(" "))
+    return F.btrim(F.lower(F.translate(url, "\u0130\u03a3", "i\u03c3")), F.lit(" "))
 
 
 # A percent sign that does not start a two-hex-digit escape.

@@ -24,15 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logward.session import shared_dir
 from logward.functions.ipaddr import address_hex, with_address_hex
+from logward.sources.tables import stored
 
 # Bucket widths in bits of the 128-bit address, finest first. IPv4 networks
 # (mapped at bit 96) use 96-120, IPv6 networks the rest; only tiers that
 # hold networks are joined.
 DEFAULT_TIER_BITS = (120, 112, 104, 96, 64, 56, 48, 40, 32, 24, 16, 8, 0)
-# Largest tier table that is broadcast instead of shuffled.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def _pow2(bits: Column) -> Column:
@@ -128,8 +126,7 @@ def _label(city: Column, country: Column) -> Column:
 
 
 def geo_lookup(df: DataFrame, ranges: DataFrame, address_col: str = "client_ip",
-               tier_bits=DEFAULT_TIER_BITS,
-               broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+               tier_bits=DEFAULT_TIER_BITS) -> DataFrame:
     """Add ``geo_location``: ``City, Country`` of the client's network.
 
     Quotes are stripped from both ends of the address. A missing name
@@ -137,28 +134,21 @@ def geo_lookup(df: DataFrame, ranges: DataFrame, address_col: str = "client_ip",
     outside every network gets the single word ``Unknown``. Every input
     row is kept, once. ``ranges`` is the output of ``geo_ranges``.
 
-    Each tier's table is broadcast when it has at most
-    ``broadcast_max_rows`` rows (counted, not estimated); otherwise both
-    sides are shuffled on the bucket and adaptive execution splits hot
-    buckets.
+    Each tier's table is stored, so Spark broadcasts it if it is under the
+    byte threshold; otherwise both sides are shuffled on the bucket and
+    adaptive execution splits hot buckets.
     """
     tiers = _check_tiers(tier_bits)
-    # Materialise the small tiered table once (reliably, in the shared
-    # checkpoint folder): its size per tier is then known, and streams do
-    # not re-parse the networks on every micro-batch.
-    shared_dir(ranges.sparkSession)
-    table = tiered_ranges(ranges, tiers).checkpoint()
-    sizes = {r["tier"]: r["n"] for r in
-             table.groupBy("tier").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Stored once: streams do not parse the networks again on every micro-batch.
+    table = stored(tiered_ranges(ranges, tiers), "geo-tiers", partition_by="tier")
+    held = sorted(r["tier"] for r in table.select("tier").distinct().collect())
     probe = with_address_hex(df, address_col, "__geo_addr", strip=True)
     labels = []
-    for i in sorted(sizes):
+    for i in held:
         part = table.where(F.col("tier") == i).select(
             F.col("bucket").alias(f"__geo_bucket{i}"), F.col("first_address").alias(f"__geo_first{i}"),
             F.col("last_address").alias(f"__geo_last{i}"), F.col("city").alias(f"__geo_city{i}"),
             F.col("country").alias(f"__geo_country{i}"))
-        if sizes[i] <= broadcast_max_rows:
-            part = F.broadcast(part)
         probe = probe.withColumn(f"__geo_key{i}", address_bucket(F.col("__geo_addr"), tiers[i]))
         cond = ((F.col(f"__geo_key{i}") == F.col(f"__geo_bucket{i}"))
                 & F.col("__geo_addr").between(F.col(f"__geo_first{i}"), F.col(f"__geo_last{i}")))

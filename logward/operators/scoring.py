@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logward.schemas import FLAG_COLUMNS, MODEL_METHODS
-from logward.session import shared_dir
+from logward.sources.tables import stored
 
 SCORE_KEY = ["http_method"] + FLAG_COLUMNS
-# A probability table larger than this is joined by shuffle, not broadcast.
-SCORE_TABLE_BROADCAST_MAX_ROWS = 100_000
 
 
 def method_index(method: Column) -> Column:
@@ -49,11 +47,7 @@ def _score_side(score_table: DataFrame) -> DataFrame:
     table = (score_table.dropDuplicates(SCORE_KEY)
              .select(*[F.col(c).alias(f"__st_{c}") for c in SCORE_KEY],
                      F.col("probability").alias("__st_probability")))
-    shared_dir(table.sparkSession)
-    table = table.checkpoint()
-    if table.count() <= SCORE_TABLE_BROADCAST_MAX_ROWS:
-        table = F.broadcast(table)
-    return table
+    return stored(table, "score-table")
 
 
 def class_probabilities(df: DataFrame, score_table: DataFrame) -> DataFrame:

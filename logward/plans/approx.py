@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logward.functions.times import utc_hour
 from logward.plans import base
 
 # log2 of the HLL register count: relative standard error about 0.8%.
@@ -25,7 +26,7 @@ def _distinct_estimate(col: str) -> F.Column:
 def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = base.with_event_time(base.requests(spark, tables_dir)).where(
         F.col("event_time").isNotNull())
-    return (df.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"))
+    return (df.groupBy(utc_hour("event_time").alias("hour_start"))
             .agg(_distinct_estimate("client_ip").alias("clients_estimate"),
                  F.count(F.lit(1)).alias("requests")))
 

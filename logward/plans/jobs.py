@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logward.functions.times import utc_day
 from logward.functions.access_log import event_time as event_time_of
 from logward.functions.json import json_string_literal, row_json
 from logward.operators import alerts
@@ -36,7 +37,7 @@ def write_published(df: DataFrame, path: str) -> None:
     splits a large day into advisory-sized tasks and merges small ones, so
     each day gets a few right-sized files and a hot day still spreads out.
     """
-    (df.withColumn("event_day", F.to_date("event_time"))
+    (df.withColumn("event_day", utc_day("event_time"))
      .hint("rebalance", "event_day")
      .write.mode("overwrite").partitionBy("event_day").parquet(path))
 
@@ -74,7 +75,7 @@ def archive_lines(lines: DataFrame) -> DataFrame:
     """Archive rows with the byte-order mark and trailing CR removed."""
     text = F.col("line")
     no_bom = F.when(F.startswith(text, F.lit(BOM)), F.substr(text, F.lit(2))).otherwise(text)
-    clean = F.regexp_replace(no_bom, "\r$", "")
+    clean = F.regexp_replace(no_bom, "\r\\z", "")
     return lines.select("file_name", "line_no", clean.alias("line"))
 
 

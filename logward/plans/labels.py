@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logward.functions.times import utc_day
 from logward.functions.access_log import event_time as event_time_of
 from logward.operators.enrich import threat_features
 from logward.operators.preprocess import with_normalized_url
@@ -68,7 +69,7 @@ def daily_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     verdicts = latest_analyst_labels(spark, tables_dir).select(
         "partition", "offset", F.col("label").alias("verdict"))
     joined = rows.join(verdicts, ["partition", "offset"], "left")
-    return (joined.groupBy(F.to_date("event_time").alias("day"))
+    return (joined.groupBy(utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(F.coalesce(F.col("anomaly_label") == 1, F.lit(False)))
                   .alias("anomalies"),

@@ -1,10 +1,10 @@
 """A standing table of per-client daily statistics, upserted day by day.
 
-The table is Parquet partitioned by ``day``. Merging a batch of scored
-rows recomputes the statistics of the days it covers and replaces exactly
-those day partitions (dynamic partition overwrite): rows of those days are
-updated or inserted, other days are untouched, and merging the same day
-again leaves the table unchanged. Each merge must carry whole days.
+The table is Parquet partitioned by ``day``. When new rows arrive, the days
+they touch are computed anew from all published rows and exactly those day
+partitions are replaced. So a late row updates its client and no other
+client of that day is lost, other days are untouched, and merging the same
+rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logward.functions.times import utc_day
 from logward.operators.enrich import threat_features
 from logward.schemas import FLAG_COLUMNS
 from logward.session import new_work_path
@@ -22,7 +23,7 @@ def client_daily_stats(rows: DataFrame) -> DataFrame:
     flagged = threat_features(rows.select("client_ip", "url", "anomaly_label", "event_time"))
     any_flag = F.greatest(*[F.col(c) for c in FLAG_COLUMNS]) == 1
     return (flagged.where(F.col("event_time").isNotNull())
-            .groupBy("client_ip", F.to_date("event_time").alias("day"))
+            .groupBy("client_ip", utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(F.coalesce(any_flag, F.lit(False))).alias("flagged"),
                  F.count_if(F.coalesce(F.col("anomaly_label") == 1, F.lit(False)))
@@ -31,11 +32,13 @@ def client_daily_stats(rows: DataFrame) -> DataFrame:
                  F.max("event_time").alias("last_seen")))
 
 
-def merge_days(rows: DataFrame, table_path: str) -> None:
-    """Upsert the statistics of the whole days in ``rows`` into the table."""
+def merge_days(arrived: DataFrame, published: DataFrame, table_path: str) -> None:
+    """Bring the days of the ``arrived`` rows up to date from all ``published`` rows."""
+    days = arrived.select(utc_day("event_time").alias("day")).where("day IS NOT NULL").distinct()
+    whole = published.withColumn("day", utc_day("event_time")).join(days, "day", "left_semi")
     # Rebalanced on the day so each day partition gets a few right-sized
     # files rather than one per task.
-    (client_daily_stats(rows)
+    (client_daily_stats(whole)
      .hint("rebalance", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -49,15 +52,15 @@ def read_stats(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def merge_client_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the standing table from the backfill in two merges, the second
-    repeating the earliest days, then read it back."""
+    """Build the standing table from the backfill, as if the later half of the topic came in late."""
     from logward.plans.stages import published
-    rows = published(spark, tables_dir).where(F.col("event_time").isNotNull())
+    scored = new_work_path(spark, "scored")
+    (published(spark, tables_dir).where(F.col("event_time").isNotNull())
+     .select("batch_id", "client_ip", "url", "anomaly_label", "event_time").write.parquet(scored))
+    rows = spark.read.parquet(scored)
     path = new_work_path(spark, "client-daily-stats")
-    day = F.to_date("event_time")
-    first_day = rows.agg(F.min(day).alias("d"))
-    early = rows.join(first_day, day <= F.date_add(F.col("d"), 1), "left_semi")
-    merge_days(early, path)
-    merge_days(rows, path)
-    merge_days(early, path)
+    middle = rows.agg(F.max("batch_id")).first()[0] or 0
+    early = rows.where(F.col("batch_id") <= middle // 2)
+    merge_days(early, early, path)
+    merge_days(rows.where(F.col("batch_id") > middle // 2), rows, path)
     return read_stats(spark, path)

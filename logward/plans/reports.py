@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logward.functions.times import utc_day, utc_hour
 from logward.functions.access_log import event_time as event_time_of
 from logward.plans import base
 from logward.plans.stages import PARSED_REQUESTS_CTE, TIMED_REQUESTS_CTE
@@ -44,11 +45,11 @@ def hourly_traffic_by_category(spark: SparkSession, tables_dir: str) -> DataFram
     """Requests, clients and bytes per UTC hour of request time and category."""
     df = base.with_event_time(base.requests(spark, tables_dir)).where(
         F.col("event_time").isNotNull())
-    return (df.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"),
+    return (df.groupBy(utc_hour("event_time").alias("hour_start"),
                        "response_category")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("client_ip").alias("clients"),
-                 F.sum("response_size").alias("bytes")))
+                 F.try_sum("response_size").alias("bytes")))
 
 
 def _client_totals(df: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct clients per UTC day and how many were first seen that day."""
     df = base.with_event_time(base.requests(spark, tables_dir)).where(
-        F.col("event_time").isNotNull()).withColumn("day", F.to_date("event_time"))
+        F.col("event_time").isNotNull()).withColumn("day", utc_day("event_time"))
     firsts = (df.groupBy("client_ip").agg(F.min("day").alias("day"))
               .groupBy("day").agg(F.count(F.lit(1)).alias("new_clients")))
     per_day = df.groupBy("day").agg(F.count_distinct("client_ip").alias("clients"),

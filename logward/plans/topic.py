@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logward.functions.times import utc_hour
 from logward.functions.access_log import event_time as event_time_of
 from logward.operators.parse import parse_messages
 from logward.plans import base
@@ -70,7 +71,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
               .withColumn("event_time", event_time_of(F.col("timestamp"))))
     lag = F.unix_micros("msg_time") - F.unix_micros("event_time")
     lag_s = F.floor(lag / 1_000_000)
-    return (parsed.groupBy(F.date_trunc("hour", "msg_time").alias("hour_start"))
+    return (parsed.groupBy(utc_hour("msg_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("event_time").isNull()).alias("no_time"),
                  F.count_if(lag > 60_000_000).alias("late_1m"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +38,12 @@ def train_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_with_trained_model(spark: SparkSession, tables_dir: str,
                              model_path: str | None = None) -> DataFrame:
-    """Score enriched requests with a saved model (trained here if no path)."""
-    if model_path is None or not os.path.exists(model_path):
-        _, model_path = train(spark, tables_dir, model_path)
+    """Score enriched requests with a saved model (trained here if no path).
+
+    A path may be in any store that Spark reads; a missing model raises.
+    """
+    if model_path is None:
+        _, model_path = train(spark, tables_dir)
     fitted = ml.load_model(model_path)
     return ml.score_with_model(base.enriched(spark, tables_dir), fitted).select(
         *REQUEST_KEY, "anomaly_label", "anomaly_score")

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Streaming state on local disk instead of the executor's heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def local_session(app_name: str = "logward", cores: int | str = "*",
@@ -33,6 +35,7 @@ def local_session(app_name: str = "logward", cores: int | str = "*",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.sql.variant.allowDuplicateKeys", "true")
     )
     spark = builder.getOrCreate()
@@ -64,8 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
-                 max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of stored messages.
 
     Scan splits and shuffle partitions are sized to ``partition_bytes``
@@ -75,7 +77,7 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
     URL). Broadcasts stay at Spark's size threshold; the jobs broadcast
     their lookup tables only after counting them.
     """
-    partitions = max(1, min(max_shuffle_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(1, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -85,6 +87,8 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.variant.allowDuplicateKeys": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     }
 
 

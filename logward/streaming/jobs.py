@@ -68,7 +68,8 @@ def bounded_dedup(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
     watermark; ``bounded_dedup_rejects`` returns them.
     """
     timed = parsed_stream(messages).where(F.col("event_time").isNotNull())
-    return (timed.withWatermark("event_time", delay)
+    # Spark drops rows at the watermark itself; a millisecond more keeps them.
+    return (timed.withWatermark("event_time", f"{delay} 1 millisecond")
             .dropDuplicates([*REQUEST_KEY, "event_time"])
             .select(*REQUEST_KEY, "event_time", "partition", "offset"))
 
@@ -90,6 +91,11 @@ def published_stream(messages: DataFrame, ranges: DataFrame,
     return score(enriched, score_table).select(*PUBLISHED_STREAM_COLUMNS)
 
 
+def _numbered(batch: DataFrame, epoch_id: int) -> DataFrame:
+    """Messages from a live topic carry no batch number: use the epoch."""
+    return batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch_id).cast("bigint")))
+
+
 def run_publisher(published: DataFrame, checkpoint: str, sinks: Sequence[BatchSink],
                   trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Start one checkpointed query that hands every micro-batch to ``sinks``.
@@ -97,9 +103,7 @@ def run_publisher(published: DataFrame, checkpoint: str, sinks: Sequence[BatchSi
     The batch is persisted once so that the sinks share one computation.
     """
     def fan_out(batch: DataFrame, epoch_id: int) -> None:
-        # Messages from a live topic carry no batch number: use the epoch.
-        batch = batch.withColumn(
-            "batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint"))).persist()
+        batch = _numbered(batch, epoch_id).persist()
         try:
             for sink in sinks:
                 sink(batch, epoch_id)
@@ -134,7 +138,7 @@ def run_monitor(messages: DataFrame, checkpoint: str, quarantine_path: str,
     batch overwrites its earlier attempt.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = _numbered(batch, epoch_id).persist()
         try:
             (batch.where(~F.col("parsed"))
              .select("partition", "offset", "batch_id", "reason")
