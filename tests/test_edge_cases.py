@@ -248,8 +248,55 @@ def test_geo_wide_networks(spark):
 def test_cluster_conf_sizes_partitions():
     from logward.session import cluster_conf
     conf = cluster_conf(100 * (1 << 40))
-    assert conf["spark.sql.shuffle.partitions"] == "100000"
+    assert conf["spark.sql.shuffle.partitions"] == str(4 * 100 * 1024)
     assert cluster_conf(1 << 30)["spark.sql.shuffle.partitions"] == "4"
     assert cluster_conf(0)["spark.sql.shuffle.partitions"] == "1"
     assert int(cluster_conf(10 << 40, partition_bytes=1 << 30)["spark.sql.shuffle.partitions"]) \
         == 10 * 1024
+
+
+def test_url_lower_casing_is_per_character(spark):
+    from logward.functions.urls import normalize_url
+    urls = [" /\u0391\u03a3 ", "/\u0130tem", "\t/A "]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in df.select(normalize_url(F.col("url"))).collect()] == [
+        "/\u03b1\u03c3", "/item", "\t/a"]
+
+
+def test_only_one_complete_json_object_counts(spark):
+    from logward.sources.records import parsed_payload
+    good = ['{"a":1}', '{"a":1}\n\t', ' {"a":1}', '{"a":1,"a":2}']
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1} x}', '{"a":1},{"b":1}', '{"a":1},"w":{}', "[1]", "1", "", None]
+    df = spark.createDataFrame([(p,) for p in good + bad], "p string")
+    found = df.select(parsed_payload(F.col("p")).isNotNull()).collect()
+    assert [r[0] for r in found] == [True] * len(good) + [False] * len(bad)
+
+
+def test_archive_lines_lose_one_final_carriage_return(spark):
+    from logward.plans.jobs import archive_lines
+    df = spark.createDataFrame([("f", 1, "a\r\r"), ("f", 2, "b\r\u0085"), ("f", 3, "\ufeffc\r")],
+                               "file_name string, line_no bigint, line string")
+    assert [r.line for r in archive_lines(df).orderBy("line_no").collect()] == ["a\r", "b\r\u0085", "c"]
+
+
+def test_days_and_hours_are_utc_in_any_session_time_zone(spark):
+    from logward.functions.times import utc_day, utc_hour
+    df = spark.sql("SELECT timestamp'2026-03-02 23:30:00Z' AS t UNION ALL SELECT timestamp'1969-12-31 23:30:00Z'")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = df.select(utc_day("t").cast("string"), F.unix_seconds(utc_hour("t")) % 3600).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in rows] == [("2026-03-02", 0), ("1969-12-31", 0)]
+
+
+def test_a_late_row_leaves_other_clients_of_its_day(spark, tmp_path):
+    from logward.plans.merge import merge_days, read_stats
+    rows = spark.sql("""SELECT c AS client_ip, '/' AS url, 0 AS anomaly_label,
+        timestamp'2026-03-02 10:00:00Z' AS event_time FROM VALUES ('10.0.0.1'), ('10.0.0.2') AS v(c)""")
+    early, late = rows.where("client_ip = '10.0.0.1'"), rows.where("client_ip = '10.0.0.2'")
+    merge_days(early, early, str(tmp_path / "stats"))
+    for _ in range(2):
+        merge_days(late, rows, str(tmp_path / "stats"))
+    found = read_stats(spark, str(tmp_path / "stats")).orderBy("client_ip").collect()
+    assert [(r.client_ip, r.requests) for r in found] == [("10.0.0.1", 1), ("10.0.0.2", 1)]
