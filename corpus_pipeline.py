@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logward.llm import exact, mixing, near, packing, quality
-from logward.llm.frames import stored
-from logward.sources.tables import read_table
+from logward.sources.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logward.llm.frames import BLANKS, stored
+from logward.llm.frames import BLANKS
+from logward.sources.tables import stored
 
 #: A digest is frequent when it holds at least this share of all rows. At
 #: most 2 / FREQUENT_SHARE candidates can pass, which bounds the broadcast.

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logward.llm.frames import BLANKS, stored, with_running_start
+from logward.llm.frames import BLANKS, with_running_start
+from logward.sources.tables import stored
 
 #: Words of one slot, slots placed by one row of work, and passes over a source at most.
 BLOCK_WORDS = 256
@@ -102,13 +103,14 @@ def mix_sources(counts: DataFrame, weigh: Callable[[int], int], seed: int = 0) -
 
     ``weigh`` gives the weight of the n-th source (from 0, by code point,
     null last). Targets share the total size by weight, at most
-    ``MOST_PASSES`` times each source. Returns ``id, source, size,
-    source_size, target, slot, taken``: ``taken`` words of the document
-    stand in that slot. A document outside the mix has one row with a null
+    ``MOST_PASSES`` times each source. Returns ``row, id, source, size,
+    source_size, target, slot, taken, opens``: ``taken`` words of the
+    document stand in that slot, its first word among them if ``opens``.
+    ``row`` numbers the rows of ``counts``, so repeated ids stay apart. A document outside the mix has one row with a null
     slot and 0 taken. The shuffle depends on ids and ``seed`` alone, so
     reruns agree. The driver holds one row per source.
     """
-    counts = stored(counts, "word-counts")
+    counts = stored(counts.withColumn("row", F.monotonically_increasing_id()), "word-counts")
     sources = sorted(counts.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect(),
                      key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     targets = capped_targets([r["size"] for r in sources], [weigh(k) for k in range(len(sources))])
@@ -130,9 +132,9 @@ def mix_sources(counts: DataFrame, weigh: Callable[[int], int], seed: int = 0) -
     taken = (F.least("end", (F.col("block") + 1) * BLOCK_WORDS)
              - F.greatest("begin", F.col("block") * BLOCK_WORDS))
     mixed = (pieces.withColumn("taken", taken).join(schedule(counts, targets), ["number", "block"])
-             .select("id", "slot", "taken", "pass", F.col("begin").between(
+             .select("row", "slot", "taken", F.col("begin").between(
                  F.col("block") * BLOCK_WORDS, (F.col("block") + 1) * BLOCK_WORDS - 1).alias("opens")))
-    return (keyed.select("id", "source", "size", "source_size", "target").join(mixed, "id", "left")
+    return (keyed.select("row", "id", "source", "size", "source_size", "target").join(mixed, "row", "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
 
 
@@ -142,10 +144,12 @@ def mixed_documents(docs: DataFrame, weigh: Callable[[int], int], id_col: str =
 
     A document appears once for each slot that takes its first word, so
     documents of a source with a low target may be left out and others
-    repeat. Documents without words are not part of a mix.
+    repeat. Documents without words are not part of a mix. Rows with the
+    same id share its appearances evenly.
     """
     mixed = mix_sources(word_counts(docs, id_col, text_col, source_col), weigh, seed)
-    times = mixed.where("opens").groupBy("id").agg(F.count("*").cast("int").alias("times"))
+    share = F.count_if("opens") / F.count_distinct("row")
+    times = mixed.groupBy("id").agg(F.ceil(share).cast("int").alias("times")).where("times > 0")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
     return (rows.join(times, "id").select("row", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
             .select("row.*"))

@@ -22,7 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logward.llm.frames import stored, with_running_start
+from logward.llm.frames import with_running_start
+from logward.sources.tables import stored
 
 
 def hypergeometric(rng: np.random.Generator, marked: int, others: int, draws: int) -> int:
