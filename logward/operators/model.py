@@ -34,16 +34,21 @@ def classifier_pipeline() -> Pipeline:
                                 outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="label",
                                probabilityCol="_probability", predictionCol="_prediction",
-                               rawPredictionCol="_raw", regParam=0.0, maxIter=200,
+                               rawPredictionCol="_raw", weightCol="weight", regParam=0.0, maxIter=200,
                                tol=1e-10, standardization=False)
     return Pipeline(stages=[indexer, onehot, assembler, model])
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
-    """Fit on rows with ``http_method``, the four flags and ``label``."""
-    return classifier_pipeline().fit(training.select(
+    """Fit on rows with ``http_method``, the four flags and ``label``.
+
+    Rows alike in all of these are one row with their number as its weight:
+    the same objective, over a few hundred rows however many are judged.
+    """
+    alike = training.groupBy(
         "http_method", *[F.col(c).cast("double").alias(c) for c in FLAG_COLUMNS],
-        F.col("label").cast("double").alias("label")))
+        F.col("label").cast("double").alias("label"))
+    return classifier_pipeline().fit(alike.agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
 def feature_grid(spark: SparkSession) -> DataFrame:

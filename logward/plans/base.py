@@ -17,7 +17,6 @@ from logward.operators.geo import geo_lookup, geo_ranges
 from logward.operators.parse import parse_messages
 from logward.operators.preprocess import preprocess
 from logward.operators.scoring import score
-from logward.schemas import FLAG_COLUMNS
 from logward.sources.tables import read_table
 
 
@@ -58,9 +57,10 @@ def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(enriched(spark, tables_dir), score_table(spark, tables_dir))
 
 
-def with_event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", event_time_of(F.col("timestamp")))
+def scored_unplaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``scored`` but without the geo label, for reports that do not show it."""
+    return score(flagged(spark, tables_dir), score_table(spark, tables_dir))
 
 
-def flagged_any(df: DataFrame):
-    return F.greatest(*[F.col(c) for c in FLAG_COLUMNS]) == 1
+def with_event_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_time", event_time_of(F.col("timestamp")))

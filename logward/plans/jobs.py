@@ -23,10 +23,10 @@ from logward.operators.preprocess import fill_missing, with_response_category
 from logward.operators.scoring import score
 from logward.plans import base
 from logward.plans.stages import published
-from logward.schemas import FLAG_COLUMNS, PUBLISHED_COLUMNS, REQUEST_KEY
+from logward.schemas import PUBLISHED_COLUMNS, REQUEST_KEY
 from logward.session import new_work_path
 from logward.sources.records import parse_records, rejected_records
-from logward.sources.tables import read_table
+from logward.sources.tables import read_table, stored
 
 
 def write_published(df: DataFrame, path: str) -> None:
@@ -132,8 +132,27 @@ def processed_messages(rows: DataFrame) -> DataFrame:
                        row_json(PUBLISHED_COLUMNS).alias("value"))
 
 
+def run_topic_publisher(spark: SparkSession, published_path: str, checkpoint: str,
+                        target: dict[str, str], sink: str = "kafka") -> None:
+    """Send the published rows that no earlier run with this checkpoint has sent.
+
+    The published table is read as a stream, so a run after a failure goes
+    on behind the last finished batch. ``target`` holds the sink's options:
+    brokers and topic for Kafka, or a path for a file format.
+    """
+    rows = (spark.readStream.schema(spark.read.parquet(published_path).schema)
+            .parquet(published_path))
+    (processed_messages(rows).writeStream.format(sink).options(**target)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .start().awaitTermination())
+
+
 def publish_processed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return processed_messages(published(spark, tables_dir))
+    """Publish every scored request as a message; the topic is a folder here."""
+    out, topic = new_work_path(spark, "published"), new_work_path(spark, "processed-topic")
+    write_published(published(spark, tables_dir), out)
+    run_topic_publisher(spark, out, f"{topic}-checkpoint", {"path": topic}, "parquet")
+    return spark.read.parquet(topic)
 
 
 def raw_topic_messages(lines: DataFrame) -> DataFrame:
@@ -143,8 +162,21 @@ def raw_topic_messages(lines: DataFrame) -> DataFrame:
                            F.encode(json_string_literal(F.col("line")), "UTF-8").alias("value"))
 
 
+def send_raw_lines(lines: DataFrame, target: dict[str, str], sink: str = "kafka") -> None:
+    """Send archive lines to the raw topic, keyless, in file and line order.
+
+    Each task sends a range of consecutive lines in their order.
+    """
+    ordered = raw_topic_messages(lines).orderBy("file_name", "line_no")
+    columns = ["value"] if sink == "kafka" else ordered.columns
+    ordered.select(*columns).write.format(sink).options(**target).save()
+
+
 def replay_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_topic_messages(read_table(spark, tables_dir, "log_archive"))
+    """Replay the archived lines as messages; the topic is a folder here."""
+    topic = new_work_path(spark, "raw-topic")
+    send_raw_lines(read_table(spark, tables_dir, "log_archive"), {"path": topic}, "parquet")
+    return spark.read.parquet(topic)
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,12 +187,17 @@ def alert_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.alert_gate(published(spark, tables_dir))
 
 
-def deliver_batch_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert payload per alerting batch (whole batch, ordered rows)."""
-    return alerts.alert_payloads(published(spark, tables_dir)).select(
-        "batch_id", "row_count", "anomaly_count", "payload")
+def deliver_batch_alerts(spark: SparkSession, tables_dir: str,
+                         transport: alerts.Transport | None = None,
+                         deliveries_path: str | None = None) -> DataFrame:
+    """One alert payload per alerting batch (whole batch, ordered rows).
 
-
-def flags_of_published(rows: DataFrame) -> DataFrame:
-    """Published rows with their threat flags recomputed from the URL."""
-    return threat_features(rows).select(*rows.columns, *FLAG_COLUMNS)
+    The payloads are written to an outbox first. With a ``transport``, such
+    as ``alerts.http_transport(url)``, each is then posted once, and the
+    outcomes, failures included, are written to ``deliveries_path``.
+    """
+    outbox = stored(alerts.alert_payloads(published(spark, tables_dir)), "alert-outbox")
+    if transport is not None:
+        (alerts.deliver_payloads(outbox, transport)
+         .write.parquet(deliveries_path or new_work_path(spark, "alert-deliveries")))
+    return outbox.select("batch_id", "row_count", "anomaly_count", "payload")

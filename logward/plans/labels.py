@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from logward.functions.times import utc_day
 from logward.functions.access_log import event_time as event_time_of
 from logward.operators.enrich import threat_features
+from logward.operators.parse import parse_messages
 from logward.operators.preprocess import with_normalized_url
 from logward.operators.scoring import class_probabilities, label_and_score
 from logward.plans import base
-from logward.sources.tables import read_table
+from logward.sources.tables import read_table, stored
 
 
 def current_verdicts(labels: DataFrame) -> DataFrame:
@@ -34,11 +35,17 @@ def latest_analyst_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct parsed messages with a current verdict, flagged on their
-    normalised URL (no request de-duplication)."""
-    parsed = base.parsed(spark, tables_dir).dropDuplicates(["partition", "offset"])
-    verdicts = latest_analyst_labels(spark, tables_dir).select(
-        "partition", "offset", F.col("label").alias("verdict"))
-    return threat_features(with_normalized_url(parsed.join(verdicts, ["partition", "offset"])))
+    normalised URL (no request de-duplication).
+
+    Only the judged messages are parsed: the verdicts, few beside the
+    topic, are written first, so that Spark can broadcast them to the scan.
+    """
+    position = ["partition", "offset"]
+    verdicts = stored(latest_analyst_labels(spark, tables_dir).select(
+        *position, F.col("label").alias("verdict")), "verdicts")
+    judged = base.raw_messages(spark, tables_dir).join(verdicts, position, "left_semi")
+    parsed = parse_messages(judged.dropDuplicates(position))
+    return threat_features(with_normalized_url(parsed.join(verdicts, position)))
 
 
 def evaluate_score_table(spark: SparkSession, tables_dir: str) -> DataFrame:

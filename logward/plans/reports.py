@@ -61,7 +61,7 @@ def _client_totals(df: DataFrame) -> DataFrame:
 
 def top_flagged_clients(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` clients by flagged requests (ties by address)."""
-    totals = _client_totals(base.scored(spark, tables_dir)).where("flagged > 0")
+    totals = _client_totals(base.scored_unplaced(spark, tables_dir)).where("flagged > 0")
     # A top-k report: the limit is the feature. Spark plans this as a
     # per-partition top-k followed by one small merge.
     ranked = totals.orderBy(F.desc("flagged"), F.asc("client_ip")).limit(top)
@@ -110,10 +110,11 @@ def country_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_combination_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request counts for every subset of the four flags (a cube)."""
-    return (base.flagged(spark, tables_dir)
-            .cube(*FLAG_COLUMNS)
+    combinations = (base.flagged(spark, tables_dir).groupBy(*FLAG_COLUMNS)
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return (combinations.cube(*FLAG_COLUMNS)
             .agg(F.grouping_id(*FLAG_COLUMNS).cast("int").alias("grouping_mask"),
-                 F.count(F.lit(1)).alias("requests"))
+                 F.coalesce(F.sum("n"), F.lit(0)).alias("requests"))
             .select(*FLAG_COLUMNS, "grouping_mask", "requests"))
 
 
@@ -145,7 +146,7 @@ def scanner_clients(spark: SparkSession, tables_dir: str, min_urls: int = 20) ->
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (label, score) pair and their share of all scored rows."""
-    counts = base.scored(spark, tables_dir).groupBy("anomaly_label", "anomaly_score") \
+    counts = base.scored_unplaced(spark, tables_dir).groupBy("anomaly_label", "anomaly_score") \
         .agg(F.count(F.lit(1)).alias("requests"))
     # The grouped table has one row per distinct (label, score) pair, a
     # handful bounded by the score table, so a global window over it is cheap.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logward.plans import base
 from logward.schemas import FLAG_COLUMNS
+from logward.sources.tables import stored
 
 ORDER = ["event_time", "partition", "offset"]
 
@@ -50,8 +51,8 @@ def client_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole seconds since the previous one (null for the first)."""
     df = base.with_event_time(base.requests(spark, tables_dir)).where(
         F.col("event_time").isNotNull())
-    ordered = ordered_within_client(df.select("client_ip", "timestamp", "http_method",
-                                              "url", *ORDER))
+    ordered = ordered_within_client(stored(
+        df.select("client_ip", "timestamp", "http_method", "url", *ORDER), "timed-requests"))
     seconds = F.floor((F.unix_micros("event_time") - F.unix_micros("prev_time")) / 1_000_000)
     return ordered.select("client_ip", "timestamp", "http_method", "url", "event_time",
                           F.col("seq").cast("bigint").alias("seq"),
@@ -85,11 +86,11 @@ def sessionize(df: DataFrame, gap_minutes: int = 30, client: str = "client_ip",
 
 def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """One row per client session: bounds, requests, URLs, flags, anomalies."""
-    df = base.with_event_time(base.scored(spark, tables_dir)).where(
+    df = base.with_event_time(base.scored_unplaced(spark, tables_dir)).where(
         F.col("event_time").isNotNull())
     flagged = F.greatest(*[F.col(c) for c in FLAG_COLUMNS]) == 1
-    with_sessions = sessionize(df.select("client_ip", "url", "anomaly_label", *FLAG_COLUMNS,
-                                         *ORDER), gap_minutes)
+    with_sessions = sessionize(stored(
+        df.select("client_ip", "url", "anomaly_label", *FLAG_COLUMNS, *ORDER), "scored-requests"), gap_minutes)
     return (with_sessions.groupBy("client_ip", "session_start")
             .agg(F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("requests"),
