@@ -18,7 +18,9 @@ steps, each linear in the table:
    the short inverted lists, and binary-probes the long ones only for the
    candidates that the short ones yield. The hub is searched first. Members
    linked to the hub are connected already, so only the others search the
-   rest of the group. Groups are cut into blocks of bounded size.
+   rest of the group. Groups are cut into blocks of bounded size. Most
+   groups are a single block, which one task settles; only members of
+   larger groups are sent out again, to search the other blocks.
 
 Equal sets are one set throughout: copies never multiply. Shingles are
 compared by 64-bit hashes.
@@ -155,15 +157,23 @@ def occurrence_links(index: list[np.ndarray], queries: list[np.ndarray]) -> Iter
 
 
 def _search(group: pa.Table) -> pa.Table:
-    """Links between a group's queries and its block of sets."""
+    """Links between a group's queries and its block of sets, and inside the block.
+
+    Inside the block only those sets search that no query is linked to. When
+    the queries are not the hub, they have been through that already.
+    """
     asks = np.array(group.column("asks").to_pylist(), bool)
     digests = group.column("digest").to_numpy()
+    hub = group.column("hub")[0].as_py()
     sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-    links = [(digests[asks][q], digests[~asks][k]) for q, k in occurrence_links(
-        [s for s, a in zip(sets, asks, strict=True) if not a],
-        [s for s, a in zip(sets, asks, strict=True) if a])]
+    block, held = [s for s, a in zip(sets, asks, strict=True) if not a], digests[~asks]
+    links = [(digests[asks][q], held[k]) for q, k in occurrence_links(
+        block, [s for s, a in zip(sets, asks, strict=True) if a])]
+    if hub in digests[asks]:
+        alone = np.flatnonzero(~np.isin(held, [b for _, b in links]))
+        links += [(held[alone[q]], held[k]) for q, k in occurrence_links(block, [block[k] for k in alone])]
     a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"hub": pa.array(np.full(len(a), group.column("hub")[0].as_py()), pa.int64()),
+    return pa.table({"hub": pa.array(np.full(len(a), hub), pa.int64()),
                      "a": a, "b": b}).filter(pa.array(a != b))
 
 
@@ -183,7 +193,7 @@ def _links(members: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFrame
     asking = queries.join(grid, "hub").select(
         "hub", "digest", _each("blocks").alias("block"), F.pmod("digest", "rounds").alias("round"),
         F.lit(True).alias("asks"))
-    return (held.union(asking).join(sets.select("digest", "shingles"), "digest")
+    return (stored(held.union(asking), "near-blocks").join(sets.select("digest", "shingles"), "digest")
             .groupBy("hub", "block", "round").applyInArrow(_search, "hub long, a long, b long"))
 
 
@@ -230,12 +240,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(short.join(hubs, "shingle").select(F.col("hub.digest").alias("hub"), "digest")
                     .distinct(), "near-groups")
 
-    # Search: the hubs first, then the members that no hub is linked to.
+    # Search: each block from its hub; then, in groups of several blocks, the
+    # members that the hub is not linked to search all of them.
     others = groups.where("hub != digest")
     to_hub = stored(_links(others, others.select("hub", F.col("hub").alias("digest")).distinct(), sets),
                     "hub-links")
-    alone = others.join(to_hub.select("hub", F.col("b").alias("digest")), ["hub", "digest"], "left_anti")
-    links = to_hub.unionByName(_links(others, alone, sets)).select("a", "b")
+    large = others.groupBy("hub").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK_SETS)
+    of_large = stored(others.join(large.select("hub"), "hub"), "large-groups")
+    alone = of_large.join(to_hub.where("a = hub").select("hub", F.col("b").alias("digest")),
+                          ["hub", "digest"], "left_anti")
+    links = to_hub.unionByName(_links(of_large, alone, sets)).select("a", "b")
     joined = (connected_components(links).withColumnRenamed("node", "digest")
               .join(classes.select("digest", "id"), "digest"))
     smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))
