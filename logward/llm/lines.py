@@ -26,14 +26,14 @@ RARITY_BITS = 16
 
 
 def _line_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Row and line number of every line with at least ``WIDTH`` words, and its shingles."""
+    """Row and line number of every line with a word, and its shingles."""
     lines = [t.split(b"\n") if t else [] for t in batch.column(1).cast(pa.binary()).to_pylist()]
     row = np.repeat(np.arange(len(lines)), [len(found) for found in lines])
     number = np.concatenate([np.empty(0, int), *[np.arange(len(found)) for found in lines]])
     flat = [line for found in lines for line in found]
-    keep = np.array([len(line.split()) >= WIDTH for line in flat], bool)
-    sets = shingle_sets([line for line, kept in zip(flat, keep, strict=True) if kept], WIDTH)
-    return row[keep], number[keep], list(sets)
+    sets = list(shingle_sets(flat, WIDTH))
+    keep = np.array([len(s) > 0 for s in sets], bool)
+    return row[keep], number[keep], [s for s in sets if len(s)]
 
 
 def _digests(sets: list[np.ndarray]) -> np.ndarray:
@@ -102,19 +102,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(id, line)`` of each line of ``docs(id, text)`` that matches an earlier one.
 
     Lines are numbered from 0 and ordered by document id, then number.
-    Lines of fewer than five words are too short to judge.
+    A line of fewer than five words matches the lines with the same words;
+    one without words matches none.
     """
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     for cell in docs.mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         counts[cell["cell"]] = cell["n"]
     lines = stored(docs.mapInArrow(_prefixes(counts), "id long, line long, n long, digest long, prefix array<long>"),
                    "lines")
-    firsts = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
+    # From here on equal lines are one row, however often they occur.
+    distinct = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first"), F.max("n").alias("n"),
+                                                  F.max("prefix").alias("prefix")), "distinct-lines")
+    firsts = distinct.select("digest", "first")
 
     lists = Window.partitionBy("shingle")
-    shared = stored(lines.select("digest", "n", F.posexplode("prefix").alias("place", "shingle"))
+    shared = stored(distinct.select("digest", "n", F.posexplode("prefix").alias("place", "shingle"))
                     .withColumns({"low": F.min("digest").over(lists), "high": F.max("digest").over(lists)})
-                    .where("low < high").select("digest", "n", "place", "shingle").distinct(), "shared-shingles")
+                    .where("low < high").select("digest", "n", "place", "shingle"), "shared-shingles")
     wanted = shared.select("digest").distinct()
     homes = wanted.join(firsts, "digest").select("first.id").distinct()
     sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, shingles array<long>")

@@ -109,11 +109,9 @@ def test_repeated_lines_match_brute_force(docs, none):
     for i, text in sorted({(r.doc_id, r.text) for r in docs.collect()}, key=lambda r: r[0]):
         stays = []
         for line in (text or "").split("\n"):
-            judged = len(line.encode().split()) >= 5
-            if not judged or not any(_alike(_shingles(line), s) for s in seen):
+            if not any(_alike(_shingles(line), s) for s in seen):
                 stays.append(line)
-            if judged:
-                seen.append(_shingles(line))
+            seen.append(_shingles(line))
         want[i] = None if text is None else "\n".join(stays)
     assert {r["id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()} == want
     assert lines.drop_repeated_lines(none).count() == 0
