@@ -1,7 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-A wide pattern finds every string that could be a credential. Most are not:
-order numbers, checksums, file names. A random forest, trained on labelled
+Every long string could be a credential, and so could any string beside a
+word such as "password". Most are not: order numbers, checksums, file names. A random forest, trained on labelled
 findings, tells them apart by the candidate's length, how often it changes
 between letters, cases and digits, how much of it ordinary words cover, the
 path of its document and the words beside it.
@@ -20,8 +20,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: At least 16 characters of keys, tokens and encoded bytes, with a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?:\w+[=:]\"?)?(?=[A-Za-z+/_.-]*[0-9])([A-Za-z0-9+/_=.-]{16,})")
+
+def _any_case(*words: str) -> str:
+    """A pattern for the rest of any of the words, behind its first letter."""
+    return f"(?i:{'|'.join(f'(?<={w[0]}){w[1:]}' for w in words)})"
+
+
+#: At least 16 characters of keys, tokens and encoded bytes, wherever they stand.
+LONG = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_.-]))?")
+_NAMES = _any_case("password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "credential", "bearer",
+                   "api[ ._-]?key", "access[ ._-]?key", "private[ ._-]?key")
+_SHORT_NAMES = _any_case("pass", "pw", "key", "pin", "auth")  # parts of many words, so only before "=" or ":"
+_ASSIGNED = r"""["'\])]*\s*(?:=>|:?=|:)\s*"""
+_VALUE = r"""(?="([^"\n]+)"|'([^'\n]+)'|["'(<]*([^\s"'<>&,;]+))"""
+#: The name of a credential and the string behind it, of any length; in quotes it may hold blanks.
+#: The set of first letters stands in front, so that the search skips most text.
+NAMED = re.compile(rf"""[ABCKPSTabckpst](?:({_NAMES}[\w.-]*)(?:{_ASSIGNED}|["']?\s+(?:(?:is|was)\s+)?)?|({_SHORT_NAMES}\d*){_ASSIGNED})"""
+                   rf"(?:{_VALUE})?")
+#: The string before such a name, as in "... is the password".
+_ARTICLE = r"(?:the|my|your|our|an?)\s+"
+_LEADING = re.compile(rf"""(?<![^\s"'<>&,;])(?!{_ARTICLE})([^\s"'<>&,;]+)["']?\s+(?:(?:is|was|as)\s+)?(?:{_ARTICLE})?\(?$""")
 FINDING = "id long, path string, start long, candidate string, before string, after string"
 #: Neighbouring words and path parts are hashed to this many features.
 CONTEXT_FEATURES = 64
@@ -36,11 +54,31 @@ def _word_beside(text: str, at: int, step: int) -> str:
     return words[min(step, 0)] if words else ""
 
 
+def _possible(text: str) -> Iterator[tuple[int, str, str, str]]:
+    """Start, candidate and the words beside it; of candidates inside each other only the longest."""
+    found: dict[tuple[int, int], tuple[int, int]] = {}  # the span, and where the words beside it end and start
+    for m in NAMED.finditer(text):
+        if m.lastindex > 2:
+            found[m.span(m.lastindex)] = m.end(1 if m[1] else 2), m.end(m.lastindex)
+        near = max(0, m.start() - 200)
+        if leading := _LEADING.search(text[near:m.start()]):
+            start, end = near + leading.start(1), near + leading.end(1)
+            found.setdefault((start, end), (start, m.start()))
+    for m in LONG.finditer(text):
+        found.setdefault(m.span(), m.span())
+    reach = 0
+    for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
+        if end > reach:
+            reach = end
+            before, after = found[start, end]
+            yield start, text[start:end], _word_beside(text, before, -1), _word_beside(text, after, 1)
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(name, path, m.start(1), m[1], _word_beside(text, m.start(1), -1), _word_beside(text, m.end(), 1))
+        found = [(name, path, *candidate)
                  for name, path, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                 for m in CANDIDATE.finditer(text or "")]
+                 for candidate in _possible(text or "")]
         types = [pa.int64(), pa.string(), pa.int64(), *[pa.string()] * 3]
         yield pa.RecordBatch.from_arrays(
             [pa.array([row[k] for row in found], t) for k, t in enumerate(types)],

@@ -205,3 +205,22 @@ def test_secret_scan_learns_from_findings(spark, none):
     found = secrets.candidates(spark.createDataFrame(texts, "doc_id long, text string, source string"))
     assert {r["id"]: r["secret"] for r in secrets.judge(found, model, ["order"]).collect()} == {1: True, 2: False}
     assert secrets.candidates(none).count() == 0
+
+
+@pytest.mark.parametrize("text, candidate", [
+    # Made-up credentials; none of them is real.
+    ("api-key=Abc123Def456Ghi789", "Abc123Def456Ghi789"),
+    ("run --token=Abc123Def456Ghi789 now", "Abc123Def456Ghi789"),
+    ("spring.datasource.password=tiger", "tiger"),
+    ("x-trace:Abc123Def456Ghi789", "Abc123Def456Ghi789"),
+    ("seen QwErTyUiOpAsDfGhJk there", "QwErTyUiOpAsDfGhJk"),
+    ('{"Password": "blue horse!"}', "blue horse!"),
+    ("my password is h0rse!", "h0rse!"),
+    ("h0rse! is the password", "h0rse!"),
+    ("?pass=h0rse&page=2", "h0rse"),
+    ("token password h0rse", "h0rse"),
+    ("key: QWJjMTIzRGVmNDU2R2g3OA==", "QWJjMTIzRGVmNDU2R2g3OA=="),
+])
+def test_secret_candidates(text, candidate):
+    found = {word: start for start, word, _, _ in secrets._possible(text)}
+    assert found[candidate] == text.index(candidate)
