@@ -1,10 +1,10 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join: a line is the set of its five-word shingles,
-ordered by rarity. Two lines with a Jaccard similarity of 80 % share one of
-the rarest fifth (the prefix filter); their sizes and the places of the
-shared shingle bound the overlap still possible (length and positional
-filters). What passes is verified on the whole sets.
+An exact set-similarity join: a line is the set of its words, ordered by
+rarity. Two lines with a Jaccard similarity of 80 % share one of the rarest
+fifth (the prefix filter). Their sizes, the places of the shared word and a
+64-bit sketch of each set bound the overlap still possible (length,
+positional and bitmap filters). What passes is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -13,124 +13,140 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logward.llm.shingles import shingle_sets
+from logward.llm.shingles import text_groups, word_hashes
 from logward.sources.tables import stored
 
-WIDTH, PERCENT = 5, 80
-#: Shingles are counted in this many cells (a power of two), so the table of counts never grows.
-RARITY_BITS = 16
+PERCENT = 80
+#: Words are counted in this many cells (a power of two), so the table of counts never grows.
+RARITY_BITS = 18
 
 
-def _line_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Row and line number of every line with a word, and its shingles."""
-    lines = [t.split(b"\n") if t else [] for t in batch.column(1).cast(pa.binary()).to_pylist()]
-    row = np.repeat(np.arange(len(lines)), [len(found) for found in lines])
-    number = np.concatenate([np.empty(0, int), *[np.arange(len(found)) for found in lines]])
-    flat = [line for found in lines for line in found]
-    sets = list(shingle_sets(flat, WIDTH))
-    keep = np.array([len(s) > 0 for s in sets], bool)
-    return row[keep], number[keep], [s for s in sets if len(s)]
+def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For about a MB of texts at a time, the lines that have a word.
 
+    Gives their document ids and line numbers, where the set of each line
+    starts, and the sets one after the other: sorted distinct word hashes.
+    """
+    for batch in batches:
+        done = 0
+        for texts in text_groups([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]):
+            lines = [t.split(b"\n") for t in texts]
+            words, bounds = word_hashes([line for found in lines for line in found])
+            line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            words = words[np.lexsort((words, line))]
+            new = np.ones(len(words), bool)
+            new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+            held, start = np.unique(line[new], return_index=True)
+            row = np.repeat(np.arange(done, done + len(texts)), [len(found) for found in lines])
+            number = np.concatenate([np.arange(len(found)) for found in lines])
+            done += len(texts)
+            if len(held):
+                yield batch.column(0).take(pa.array(row[held])), number[held], start, words[new]
 
-def _digests(sets: list[np.ndarray]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
 
+def _digests(start: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(words, start).view(np.int64)
 
-def _arrays(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-    return pa.ListArray.from_arrays(
-        pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)))
 
+def _lists(sizes: np.ndarray, words: np.ndarray) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
 
-def _cell(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(int)
+
+def _cell(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - RARITY_BITS)).astype(int)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    for batch in batches:
-        shingles = np.concatenate([np.empty(0, np.uint64), *_line_sets(batch)[2]])
-        counts += np.bincount(_cell(shingles), minlength=len(counts))
+    for *_, words in _line_sets(batches):
+        counts += np.bincount(_cell(words), minlength=len(counts))
     held = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"cell": held, "n": counts[held]})
 
 
 def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per line its size, digest and rarest shingles (the last for the first equal line of a batch)."""
+    """Per line its size, digest, sketch and rarest words (the last for the first of equal lines that are read together)."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, number, sets = _line_sets(batch)
-            digests = _digests(sets)
-            parts = [np.empty(0, np.uint64)] * len(sets)
-            for k in np.unique(digests, return_index=True)[1]:
-                rare = sets[k][np.argsort(counts[_cell(sets[k])], kind="stable")]
-                parts[k] = rare[:len(rare) + PERCENT * len(rare) // -100 + 1]
+        for ids, number, start, words in _line_sets(batches):
+            size = np.diff(start, append=len(words))
+            digests = _digests(start, words)
+            sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), start)
+            length = np.zeros(len(size), int)
+            first = np.unique(digests, return_index=True)[1]
+            length[first] = size[first] + PERCENT * size[first] // -100 + 1
+            rare = words[np.lexsort((words, counts[_cell(words)], np.repeat(np.arange(len(size)), size)))]
+            place = np.arange(len(words)) - np.repeat(start, size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(number, pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()), pa.array(digests), _arrays(parts)],
-                ["id", "line", "n", "digest", "prefix"])
+                [ids, pa.array(number, pa.int64()), pa.array(size, pa.int64()), pa.array(digests),
+                 pa.array(sketch.view(np.int64)), _lists(length, rare[place < np.repeat(length, size)])],
+                ["id", "line", "n", "digest", "sketch", "prefix"])
     return prefixes
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = _line_sets(batch)[2]
-        yield pa.RecordBatch.from_arrays([pa.array(_digests(sets)), _arrays(sets)], ["digest", "shingles"])
-
-
-def _matching(earlier: DataFrame, later: DataFrame, sets: DataFrame) -> DataFrame:
-    """Digests of ``later`` lines that match one of the ``earlier`` lines standing before them."""
-    a, b = earlier.alias("a"), later.alias("b")
-    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    possible = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.first") < F.col("b.first"))
-                    & (100 * small >= PERCENT * large)
-                    & ((100 + PERCENT) * possible >= PERCENT * (small + large)))
-             .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct())
+    for _, _, start, words in _line_sets(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(_digests(start, words)), _lists(np.diff(start, append=len(words)), words)], ["digest", "words"])
+
+
+def _possible(a: str, b: str) -> Column:
+    """Whether line ``a`` stands before line ``b`` and may match it, as far as the filters tell."""
+    of = lambda name: (F.col(f"{a}.{name}"), F.col(f"{b}.{name}"))
+    (n, m), (i, j), (s, t), (first, later) = of("n"), of("place"), of("sketch"), of("first")
+    # At 80 %, the overlap is at least 80/180 of both sizes together, and 20/180 of them differ at most.
+    return ((first < later) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+            & ((100 + PERCENT) * F.least(n - i, m - j) >= PERCENT * (n + m))
+            & ((100 + PERCENT) * F.bit_count(s.bitwiseXOR(t)) <= (100 - PERCENT) * (n + m)))
+
+
+def _matching(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """Digests ``b`` of the ``pairs(a, b)`` whose whole sets match."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "paired-lines")
+    homes = distinct.join(wanted, "digest", "left_semi").select("first.id").distinct()
+    sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, words array<long>")
+                  .join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "line-sets")
     overlap = F.size(F.array_intersect("in_a", "in_b"))
-    return (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("in_a")), "a")
-            .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("in_b")), "b")
-            .where(100 * overlap >= PERCENT * (F.size("in_a") + F.size("in_b") - overlap))
-            .select(F.col("b").alias("digest")).distinct())
+    return stored(pairs.join(sets.select(F.col("digest").alias("a"), F.col("words").alias("in_a")), "a")
+                  .join(sets.select(F.col("digest").alias("b"), F.col("words").alias("in_b")), "b")
+                  .where(100 * overlap >= PERCENT * (F.size("in_a") + F.size("in_b") - overlap))
+                  .select(F.col("b").alias("digest")).distinct(), "matching-lines")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(id, line)`` of each line of ``docs(id, text)`` that matches an earlier one.
 
     Lines are numbered from 0 and ordered by document id, then number.
-    A line of fewer than five words matches the lines with the same words;
-    one without words matches none.
+    A line without words matches none.
     """
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    for cell in docs.mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        counts[cell["cell"]] = cell["n"]
-    lines = stored(docs.mapInArrow(_prefixes(counts), "id long, line long, n long, digest long, prefix array<long>"),
-                   "lines")
+    cells = docs.mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    lines = stored(docs.mapInArrow(
+        _prefixes(counts), "id long, line long, n long, digest long, sketch long, prefix array<long>"), "lines")
     # From here on equal lines are one row, however often they occur.
-    distinct = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first"), F.max("n").alias("n"),
-                                                  F.max("prefix").alias("prefix")), "distinct-lines")
-    firsts = distinct.select("digest", "first")
-
-    lists = Window.partitionBy("shingle")
-    shared = stored(distinct.select("digest", "n", F.posexplode("prefix").alias("place", "shingle"))
-                    .withColumns({"low": F.min("digest").over(lists), "high": F.max("digest").over(lists)})
-                    .where("low < high").select("digest", "n", "place", "shingle"), "shared-shingles")
-    wanted = shared.select("digest").distinct()
-    homes = wanted.join(firsts, "digest").select("first.id").distinct()
-    sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, shingles array<long>")
-                  .join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "line-sets")
-
+    distinct = stored(lines.groupBy("digest").agg(
+        F.min(F.struct("id", "line")).alias("first"),
+        *[F.max(name).alias(name) for name in ("n", "sketch", "prefix")]), "distinct-lines")
+
+    # Each line stands in the lists of its rarest words, beside the earliest line of the list.
+    same = Window.partitionBy("word")
+    line = F.struct("first", "digest", "n", "sketch", "place")
+    lists = stored(distinct.select("first", "digest", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+                   .select("word", line.alias("b")).withColumns({"a": F.min("b").over(same), "last": F.max("b").over(same)})
+                   .where("a < last").select("word", "a", "b"), "line-lists")
     # A line that matches the earliest line of a list is settled; only the others look at whole lists.
-    lists = stored(shared.join(firsts, "digest"), "line-lists")
-    leaders = lists.groupBy("shingle").agg(F.min(F.struct("first", "digest", "n", "place")).alias("a"))
-    settled = stored(_matching(leaders.select("shingle", "a.*"), lists, sets), "settled-lines")
-    open_lists = lists.join(settled, "digest", "left_anti")
-    repeats = settled.union(_matching(lists, open_lists, sets))
-    earliest = firsts.join(repeats.withColumn("repeats", F.lit(True)), "digest", "left").select(
+    settled = _matching(lists.where(_possible("a", "b")).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")),
+                        distinct, docs)
+    whole = lists.select("word", F.col("b").alias("a"))
+    others = lists.select("word", "b").join(settled, F.col("b.digest") == settled["digest"], "left_anti")
+    pairs = whole.join(others, "word").where(_possible("a", "b"))
+    repeats = settled.union(_matching(pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")), distinct, docs))
+    earliest = distinct.join(repeats.withColumn("repeats", F.lit(True)), "digest", "left").select(
         "digest", F.when(F.col("repeats").isNull(), F.col("first")).alias("first"))
     return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line").distinct()
 

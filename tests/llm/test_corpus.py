@@ -28,6 +28,7 @@ def _texts():
         copy[rng.randrange(60)] = word()
         texts.append(" ".join(copy))
     texts += [" ".join(base)] * 3 + [" ".join(base[:50] + [word() for _ in range(40)]) for _ in range(5)]
+    texts += ["one two three four five six seven eight nine", "one two three four 5 six seven eight nine"]
     return texts + ["\n".join(" ".join(word() for _ in range(9)) for _ in range(4)) for _ in range(8)]
 
 
@@ -109,9 +110,10 @@ def test_repeated_lines_match_brute_force(docs, none):
     for i, text in sorted({(r.doc_id, r.text) for r in docs.collect()}, key=lambda r: r[0]):
         stays = []
         for line in (text or "").split("\n"):
-            if not any(_alike(_shingles(line), s) for s in seen):
+            words = set(line.encode().lower().split())
+            if not any(_alike(words, s) for s in seen):
                 stays.append(line)
-            seen.append(_shingles(line))
+            seen.append(words)
         want[i] = None if text is None else "\n".join(stays)
     assert {r["id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()} == want
     assert lines.drop_repeated_lines(none).count() == 0
