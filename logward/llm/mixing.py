@@ -84,7 +84,11 @@ def _slots(ends: np.ndarray, slots: int, counting: bool
 
 
 def schedule(docs: DataFrame, targets: list[float]) -> DataFrame:
-    """``(number, block, slot)``: the source and the block of its stream that each slot takes."""
+    """``(number, block, slot)``: the source and the block of its stream that each slot takes.
+
+    Blocks that a source needs for its target beyond its slots (one or two,
+    as a rule) follow in slots of their own at the end.
+    """
     spark = docs.sparkSession
     total = sum(targets)
     slots = int(np.ceil(total / BLOCK_WORDS))
@@ -95,7 +99,12 @@ def schedule(docs: DataFrame, targets: list[float]) -> DataFrame:
     earlier = Window.partitionBy("number").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     had = (counts.withColumn("before", F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
            .groupBy("chunk").agg(F.collect_list(F.struct("number", "before")).alias("had")))
-    return had.mapInArrow(_slots(ends, slots, False), "number long, block long, slot long")
+    placed = {r["number"]: r["slots"] for r in counts.groupBy("number").agg(F.sum("slots").alias("slots")).collect()}
+    missing = [(number, block) for number, target in enumerate(targets)
+               for block in range(placed.get(number, 0), -(-int(np.ceil(target)) // BLOCK_WORDS))]
+    columns = "number long, block long, slot long"
+    return had.mapInArrow(_slots(ends, slots, False), columns).union(
+        spark.createDataFrame([(*block, slots + k) for k, block in enumerate(missing)], columns))
 
 
 def mix_sources(counts: DataFrame, weigh: Callable[[int], int], seed: int = 0) -> DataFrame:

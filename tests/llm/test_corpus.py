@@ -129,12 +129,18 @@ def test_mix_meets_targets(docs, none):
     by_source, target = Counter(), {r["source"]: r["target"] for r in mixed}
     for r in mixed:
         by_source[r["source"]] += r["taken"]
-    assert all(abs(by_source[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in target)
+    assert all(0 <= by_source[s] - target[s] < 1 for s in target)
     assert mixing.mixed_documents(docs, lambda n: 1).columns == docs.columns
     assert mixing.mix_sources(mixing.word_counts(none), lambda n: 1).count() == 0
     assert mixing.capped_targets([10, 100, 0], [5, 1, 1]) == [30.0, 80.0, 0.0]
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    rows = [(k, "word " * 100, f"source {k}") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(mixing.mixed_documents(docs, lambda n: 1).collect()) == rows
+
+
 def test_packing_uses_every_token_once(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
