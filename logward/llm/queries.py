@@ -8,12 +8,14 @@ operator's work without the texts.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logward.llm import exact, fingerprints, lines, mixing, near, neighbours, packing, quality, sharding, warc
+from logward.llm import (alignment, exact, fingerprints, lines, mixing, near, neighbours, packing, quality, rules,
+                         search, sharding, warc)
 from logward.sources.tables import read_table
 
 SHARDS = 8
@@ -96,3 +98,37 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Remove from every document the lines that an earlier line of the corpus matches."""
     return (lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
             .withColumnRenamed("id", "doc_id"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and count how firmly the corpus links their tokens.
+
+    The tokenizer files lie in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    first, second = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align_texts(read_table(spark, tables_dir, "documents"), first, second)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.link_strength(aligned.withColumn("groups", digest), alignment.piece_count(second)).select(
+        F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups",
+        "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item, to find test questions in the corpus."""
+    return (search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+            .withColumnRenamed("id", "doc_id"))
+
+
+def rule_filtered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by fixed limits on length and repetition, then by the learned rules.
+
+    ``rule`` is the learned rule that rejects the document, if any.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    limits = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+    learned = rules.train(docs, read_table(spark, tables_dir, "labels"), judged=f"NOT ({limits})")
+    failed, rule = F.expr(limits), learned.rule_number()
+    return rules.count_texts(docs).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"), rule.alias("rule"))
