@@ -24,7 +24,7 @@ from logward.operators.scoring import score
 from logward.plans import base
 from logward.plans.stages import published
 from logward.schemas import PUBLISHED_COLUMNS, REQUEST_KEY
-from logward.session import new_work_path
+from logward.session import new_work_path, standing_path
 from logward.sources.records import parse_records, rejected_records
 from logward.sources.tables import read_table, stored
 
@@ -61,9 +61,9 @@ BACKFILL_COLUMNS = ["partition", "offset", "batch_id", *PUBLISHED_COLUMNS, "even
 
 def score_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published request rows of every stored message, as written to the
-    day-partitioned output table (read back)."""
-    out = new_work_path(spark, "published")
-    run_score_log_backfill(spark, tables_dir, out, new_work_path(spark, "quarantine"))
+    day-partitioned output table (read back). A rerun replaces the table."""
+    out = standing_path(spark, "published", tables_dir)
+    run_score_log_backfill(spark, tables_dir, out, standing_path(spark, "quarantine", tables_dir))
     return read_published(spark, out, BACKFILL_COLUMNS)
 
 
@@ -82,14 +82,21 @@ def archive_lines(lines: DataFrame) -> DataFrame:
 ARCHIVE_COLUMNS = ["file_name", "line_no", *PUBLISHED_COLUMNS, "event_time"]
 
 
-def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scored_rows(requests: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned requests with threat flags, place, label, score and event time."""
+    enriched = geo_lookup(threat_features(requests), base.ranges(spark, tables_dir))
+    return (score(enriched, base.score_table(spark, tables_dir))
+            .withColumn("event_time", event_time_of(F.col("timestamp"))))
+
+
+def archive_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct requests of the rotated log files, cleaned."""
     lines = archive_lines(read_table(spark, tables_dir, "log_archive"))
-    parsed = parse_lines(lines, "line")
-    cleaned = preprocess(parsed, order=("file_name", "line_no"))
-    enriched = geo_lookup(threat_features(cleaned), base.ranges(spark, tables_dir))
-    scored = score(enriched, base.score_table(spark, tables_dir))
-    return scored.select(*ARCHIVE_COLUMNS[:-1],
-                         event_time_of(F.col("timestamp")).alias("event_time"))
+    return preprocess(parse_lines(lines, "line"), order=("file_name", "line_no"))
+
+
+def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_rows(archive_requests(spark, tables_dir), spark, tables_dir).select(*ARCHIVE_COLUMNS)
 
 
 def backfill_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,16 +112,16 @@ def backfill_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 RECORD_COLUMNS = ["record_id", "received_at", *PUBLISHED_COLUMNS, "event_time"]
 
 
-def record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Structured records: schema, de-duplication, defaults, enrich, score."""
+def record_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structured records: schema, de-duplication, defaults, status category."""
     records = parse_records(read_table(spark, tables_dir, "request_records"))
     cleaned = keep_first(with_normalized_url(records), REQUEST_KEY,
                          ["received_at", "record_id"])
-    prepared = with_response_category(fill_missing(cleaned))
-    enriched = geo_lookup(threat_features(prepared), base.ranges(spark, tables_dir))
-    scored = score(enriched, base.score_table(spark, tables_dir))
-    return scored.select(*RECORD_COLUMNS[:-1],
-                         event_time_of(F.col("timestamp")).alias("event_time"))
+    return with_response_category(fill_missing(cleaned))
+
+
+def record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_rows(record_requests(spark, tables_dir), spark, tables_dir).select(*RECORD_COLUMNS)
 
 
 def ingest_request_records(spark: SparkSession, tables_dir: str) -> DataFrame:

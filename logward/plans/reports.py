@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logward.functions.times import utc_day, utc_hour
 from logward.functions.access_log import event_time as event_time_of
+from logward.operators.geo import geo_lookup
 from logward.plans import base
 from logward.plans.stages import PARSED_REQUESTS_CTE, TIMED_REQUESTS_CTE
 from logward.schemas import FLAG_COLUMNS
@@ -42,7 +43,10 @@ def method_category_threat_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def hourly_traffic_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests, clients and bytes per UTC hour of request time and category."""
+    """Requests, clients and bytes per UTC hour of request time and category.
+
+    Bytes beyond the range of bigint are null.
+    """
     df = base.with_event_time(base.requests(spark, tables_dir)).where(
         F.col("event_time").isNotNull())
     return (df.groupBy(utc_hour("event_time").alias("hour_start"),
@@ -97,14 +101,14 @@ def city_of(geo_location: F.Column) -> F.Column:
 
 
 def country_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests, clients, flagged requests and anomalies per country."""
-    df = base.scored(spark, tables_dir).withColumn(
-        "country", country_of(F.col("geo_location")))
-    return (df.groupBy("country")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_distinct("client_ip").alias("clients"),
-                 F.count_if(_flagged()).alias("flagged"),
-                 F.count_if(is_anomaly()).alias("anomalies"))
+    """Requests, clients, flagged requests and anomalies per country.
+
+    Requests are counted per client first, so each address is looked up once.
+    """
+    clients = geo_lookup(_client_totals(base.scored_unplaced(spark, tables_dir)), base.ranges(spark, tables_dir))
+    return (clients.groupBy(country_of(F.col("geo_location")).alias("country"))
+            .agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("clients"),
+                 F.sum("flagged").alias("flagged"), F.sum("anomalies").alias("anomalies"))
             .withColumn("anomaly_rate", F.col("anomalies") / F.col("requests")))
 
 
@@ -206,17 +210,17 @@ def user_agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_size_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response sizes per method. A total beyond the range of bigint is null."""
     size = F.col("response_size")
     return base.requests(spark, tables_dir).groupBy("http_method").agg(
         F.count(F.lit(1)).alias("requests"), F.count(size).alias("sized"),
-        F.sum(size).alias("total_bytes"), F.min(size).alias("min_bytes"),
+        F.try_sum(size).alias("total_bytes"), F.min(size).alias("min_bytes"),
         F.max(size).alias("max_bytes"), F.avg(size).alias("avg_bytes"))
 
 
 def unmatched_geo_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients labelled ``Unknown``: malformed addresses or outside all networks."""
     from logward.functions.ipaddr import address_hex, strip_quotes
-    from logward.operators.geo import geo_lookup
     counts = base.requests(spark, tables_dir).groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("requests"))
     labelled = geo_lookup(counts, base.ranges(spark, tables_dir))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -95,3 +96,11 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def standing_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The path of a job's output table, the same in every run over these tables.
+
+    A job that overwrites it leaves one copy of its rows, however often it runs.
+    """
+    return os.path.join(shared_dir(spark), f"{name}-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}")
