@@ -10,7 +10,7 @@ source with that layout.
   always accepted late repeats), enrich and score.
 - ``run_publisher``: one checkpointed query that fans each micro-batch
   out to its sinks (published table, alert outbox and delivery,
-  processed topic); every sink write is keyed by the micro-batch id, so
+  processed topic, and the rejects that ``with_rejects`` adds); every sink write is keyed by the micro-batch id, so
   a batch replayed after a failure replaces its own output.
 - ``run_monitor``: a stateless query that quarantines unparsable
   messages and records per-batch message counts.
@@ -20,8 +20,9 @@ source with that layout.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +31,7 @@ from logward.functions.access_log import event_time
 from logward.functions.access_log import matches_line, unwrap_envelope
 from logward.operators.enrich import threat_features
 from logward.operators.geo import geo_lookup
-from logward.operators.parse import parse_messages
+from logward.operators.parse import parse_messages, rejected_messages
 from logward.operators.preprocess import (fill_missing, with_normalized_url,
                                           with_response_category)
 from logward.operators.scoring import score
@@ -49,14 +50,36 @@ def parsed_stream(messages: DataFrame) -> DataFrame:
             .withColumn("event_time", event_time(F.col("timestamp"))))
 
 
-def stream_dedup(messages: DataFrame) -> DataFrame:
-    """Each request once, from the first micro-batch that holds it.
+def earliest_copies(requests: DataFrame) -> DataFrame:
+    """Of the copies of a request that one trigger reads, only the first by batch and position.
+
+    De-duplication against the state keeps any row of a trigger. This makes
+    its choice the same however the messages are spread over tasks, and
+    leaves one row per request to compare with the state.
+    """
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            table = pa.Table.from_batches(held).sort_by(
+                [(name, "ascending") for name in ("batch_id", "partition", "offset")])
+            numbered = table.select(REQUEST_KEY).append_column("place", pa.array(range(len(table))))
+            places = numbered.group_by(REQUEST_KEY).aggregate([("place", "min")])["place_min"]
+            yield from table.take(places).to_batches()
+    return requests.repartition(*REQUEST_KEY).mapInArrow(first, requests.schema)
+
+
+def new_requests(messages: DataFrame) -> DataFrame:
+    """Each parsed request once, from the first micro-batch that holds it.
 
     No watermark: every request ever seen stays in the state store, so a
     repeat is suppressed however late it arrives.
     """
-    return (parsed_stream(messages).dropDuplicates(REQUEST_KEY)
-            .select(*REQUEST_KEY, "partition", "offset", "batch_id"))
+    return earliest_copies(parsed_stream(messages)).dropDuplicates(REQUEST_KEY)
+
+
+def stream_dedup(messages: DataFrame) -> DataFrame:
+    """The keys of ``new_requests`` with their position."""
+    return new_requests(messages).select(*REQUEST_KEY, "partition", "offset", "batch_id")
 
 
 def bounded_dedup(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -85,28 +108,42 @@ def published_stream(messages: DataFrame, ranges: DataFrame,
     ``ranges`` (from ``geo_ranges``) and ``score_table`` are static
     tables joined to every micro-batch.
     """
-    deduped = parsed_stream(messages).dropDuplicates(REQUEST_KEY)
-    prepared = with_response_category(fill_missing(deduped))
+    prepared = with_response_category(fill_missing(new_requests(messages)))
     enriched = geo_lookup(threat_features(prepared), ranges)
     return score(enriched, score_table).select(*PUBLISHED_STREAM_COLUMNS)
 
 
+def with_rejects(published: DataFrame, messages: DataFrame) -> DataFrame:
+    """``published`` and, with a ``reason``, the messages that do not parse.
+
+    Both then go through one query: one checkpoint decides what was read.
+    """
+    rejects = rejected_messages(messages).select("partition", "offset", "batch_id", "reason")
+    return published.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects, allowMissingColumns=True)
+
+
 def _numbered(batch: DataFrame, epoch_id: int) -> DataFrame:
     """Messages from a live topic carry no batch number: use the epoch."""
     return batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch_id).cast("bigint")))
 
 
 def run_publisher(published: DataFrame, checkpoint: str, sinks: Sequence[BatchSink],
-                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, name: str | None = None,
+                  rejects: BatchSink | None = None) -> StreamingQuery:
     """Start one checkpointed query that hands every micro-batch to ``sinks``.
 
     The batch is persisted once so that the sinks share one computation.
+    With ``rejects``, the stream comes from ``with_rejects``: its rows with a
+    reason go to that sink alone.
     """
     def fan_out(batch: DataFrame, epoch_id: int) -> None:
         batch = _numbered(batch, epoch_id).persist()
+        rows = batch.where("reason IS NULL").drop("reason") if rejects else batch
         try:
             for sink in sinks:
-                sink(batch, epoch_id)
+                sink(rows, epoch_id)
+            if rejects:
+                rejects(batch.where("reason IS NOT NULL").select("partition", "offset", "batch_id", "reason"), epoch_id)
         finally:
             batch.unpersist()
     writer = (published.writeStream.foreachBatch(fan_out)
