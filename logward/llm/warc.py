@@ -60,6 +60,12 @@ def _record(page: dict, date: str) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _address(address: str) -> str:
+    """The address as pyarrow reads it: Spark writes ``s3a`` for S3."""
+    scheme, mark, rest = address.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else address
+
+
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
     """Footer that lists the packed and unpacked size of each frame."""
     entries = b"".join(struct.pack("<II", *sizes) for sizes in frames)
@@ -80,7 +86,7 @@ def read_seek_table(bundle: io.IOBase, size: int) -> list[tuple[int, int]]:
 
 def _writer(folder: str, date: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = fs.FileSystem.from_uri(_address(folder))
         store.create_dir(path, recursive=True)
         pages = (page for batch in batches for page in batch.to_pylist())
         page = next(pages, None)
@@ -159,7 +165,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
 
 def read_record(archive: str, frame_start: int, offset: int, length: int) -> dict:
     """One record by its place in the index; only its frame is unpacked."""
-    store, path = fs.FileSystem.from_uri(archive)
+    store, path = fs.FileSystem.from_uri(_address(archive))
     with store.open_input_file(path) as bundle:
         bundle.seek(frame_start)
         frame = zstandard.ZstdDecompressor().stream_reader(bundle, closefd=False).read(offset + length)
@@ -171,7 +177,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     for batch in batches:
         for archive in batch.column(0).to_pylist():
-            store, path = fs.FileSystem.from_uri(archive)
+            store, path = fs.FileSystem.from_uri(_address(archive))
             with store.open_input_file(path) as bundle:
                 for start, packed in read_seek_table(bundle, bundle.size()):
                     bundle.seek(start)
@@ -182,5 +188,6 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(index: DataFrame) -> DataFrame:
     """All records (columns: ``RECORD``) of the bundles that an index lists, one bundle at a time per task."""
-    archives = index.select("archive").distinct()
-    return archives.repartition("archive").mapInArrow(_read, RECORD)
+    archives = stored(index.select("archive").distinct(), "archive-names")
+    # A number of partitions keeps Spark from merging them: names are short, archives are not.
+    return archives.repartition(max(1, archives.count())).mapInArrow(_read, RECORD)
