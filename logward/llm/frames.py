@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,3 +38,30 @@ def with_running_start(df: DataFrame, group: str, key: str, size: Column | str,
     return (df.withColumn("_block", block).join(blocks, [group, "_block"])
             .withColumn(start, F.col("_before") + F.coalesce(F.sum(size).over(inside), F.lit(0)))
             .drop("_block", "_before"))
+
+
+#: Bits of an id map, 8 MB in all.
+MAP_BITS = 1 << 26
+
+
+def id_map(ids: DataFrame) -> np.ndarray:
+    """A bit map of hashed ids (column ``id``) for ``in_map``, of fixed size however many there are.
+
+    Every id of the table is in the map. The fuller it is, the more other
+    ids are by chance.
+    """
+    cells = (ids.select(map_place().alias("place"))
+             .select(F.floor(F.col("place") / 64).alias("cell"), F.expr("shiftleft(1L, int(place % 64))").alias("bit"))
+             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
+    held = np.zeros(MAP_BITS // 64, np.int64)
+    held[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return held.view(np.uint8)
+
+
+def map_place() -> Column:
+    """Where the row's ``id`` stands in an id map."""
+    return F.pmod(F.xxhash64("id"), F.lit(MAP_BITS))
+
+
+def in_map(held: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (held[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1

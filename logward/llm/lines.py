@@ -25,7 +25,7 @@ RARITY_BITS = 18
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """For about a MB of texts at a time, the lines that have a word.
+    """For a group of texts at a time, the lines that have a word.
 
     Gives their document ids and line numbers, where the set of each line
     starts, and the sets one after the other: sorted distinct word hashes.

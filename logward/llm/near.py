@@ -28,7 +28,7 @@ compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logward.llm.frames import id_map, in_map, map_place
 from logward.llm.shingles import shingle_sets
 from logward.operators.components import connected_components
 from logward.sources.tables import stored
@@ -110,13 +111,17 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n", "digest", "known", "asked"])
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(_texts(batch.column(1)), WIDTH))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_digest(s) for s in sets], pa.int64()), _list_array([head(s, GROUP) for s in sets]),
-             pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["digest", "head", "shingles"])
+def _whole_sets(screened: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The sets of the texts whose ids are in the map ``screened``."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(in_map(screened, batch.column("place").to_numpy())))
+            sets = list(shingle_sets(_texts(batch.column("text")), WIDTH))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_digest(s) for s in sets], pa.int64()), _list_array([head(s, GROUP) for s in sets]),
+                 pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["digest", "head", "shingles"])
+    return whole
 
 
 def occurrence_links(index: list[np.ndarray], queries: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -127,6 +132,8 @@ def occurrence_links(index: list[np.ndarray], queries: list[np.ndarray]) -> Iter
     least; those are merged, and the candidates are looked up in the long
     lists by binary search.
     """
+    if not index:
+        return
     sizes = np.array([len(s) for s in index])
     shingles = np.concatenate([*index, np.empty(0, np.uint64)])
     owner = np.repeat(np.arange(len(index)), sizes)
@@ -220,8 +227,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .where(F.coalesce("shared", F.lit(0)) + F.col("known")
                              >= head_overlap(F.col("n"), SCREEN))
                       .select("id"), "screened-sets")
-    sets = stored(texts.join(screened, "id", "left_semi").distinct()
-                  .mapInArrow(_whole_sets, "digest long, head array<long>, shingles binary"), "shingle-sets")
+    # Texts are never shuffled. A text that the map lets pass by chance has no partner, or is a copy.
+    found = stored(texts.select(map_place().alias("place"), "text")
+                   .mapInArrow(_whole_sets(id_map(screened)), "digest long, head array<long>, shingles binary")
+                   .where(F.length("shingles") > 0), "found-sets")
+    copied = stored(found.groupBy("digest").agg(F.count("*").alias("rows")).where("rows > 1").select("digest"),
+                    "copied-sets")
+    sets = found
+    if not copied.isEmpty():
+        sets = stored(found.join(copied, "digest", "left_anti").unionByName(
+            found.join(copied, "digest", "left_semi").dropDuplicates(["digest"])), "shingle-sets")
 
     # Group: lists of the head shingles, without the longest of each set.
     heads_left = sets.select("digest", F.explode("head").alias("shingle"))
@@ -253,8 +268,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = (connected_components(links).withColumnRenamed("node", "digest")
               .join(classes.select("digest", "id"), "digest"))
     smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = joined.join(smallest, "component").select("digest", "component_id")
-    names = stored(classes.select("digest", "id").join(found, "digest", "left")
+    reached = joined.join(smallest, "component").select("digest", "component_id")
+    names = stored(classes.select("digest", "id").join(reached, "digest", "left")
                    .select("digest", F.coalesce("component_id", "id").alias("component_id")), "near-classes")
     return (heads.select("id", "n", "digest").join(names, "digest", "left")
             .select("id", F.col("n").alias("n_shingles"),

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logward.llm import exact, fingerprints, lines, mixing, near, packing, quality, secrets, sharding, warc
@@ -90,7 +91,9 @@ def test_exact_copies(docs, none, share):
     assert exact.copy_groups(none).count() == exact.drop_copies(none).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, none):
+@pytest.mark.parametrize("block_sets", [near.BLOCK_SETS, 3])
+def test_near_duplicates_match_all_pairs(docs, none, monkeypatch, block_sets):
+    monkeypatch.setattr(near, "BLOCK_SETS", block_sets)  # small blocks: groups of several are searched again
     sets = {r.doc_id: _shingles(r.text) for r in docs.collect()}
     component = {i: i for i in sets}
     for _ in sets:  # until labels no longer change
@@ -191,6 +194,18 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(40, numPartitions=8).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    index = warc.write_archives(pages)
+    assert index.select("archive").distinct().count() == 8
+    assert warc.read_archives(index).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_s3_addresses_are_understood():
+    assert warc._address("s3a://bucket/a.warc.zst") == "s3://bucket/a.warc.zst"
+    assert warc._address("/folder/a.warc.zst") == "/folder/a.warc.zst"
+
+
 def test_quality_on_held_out_texts(spark, docs, none):
     rng = random.Random(3)
     good = [" ".join(rng.choices(["river", "stone", "walk", "light", "paper", "house"], k=40)) for _ in range(80)]
