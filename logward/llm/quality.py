@@ -36,7 +36,8 @@ def _features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, in
     endless repetition looks alike in every language.
     """
     shift = np.uint64(64 - BITS)
-    for group in text_groups([t.encode("utf-8", "replace") for t in texts]):
+    for held in text_groups(texts):
+        group = [t.encode("utf-8", "replace") for t in held]
         words, bounds = word_hashes(group)
         of_word = np.repeat(np.arange(len(group)), np.diff(bounds))
         pairs = mixed(words[:-1] * np.uint64(3) + words[1:])

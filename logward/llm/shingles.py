@@ -32,8 +32,8 @@ def _power(way: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[way][:n]
 
 
-def text_groups(texts: Sequence[bytes], limit: int = 1 << 16) -> Iterator[Sequence[bytes]]:
-    """Consecutive texts of about ``limit`` bytes together; a longer text stands alone."""
+def text_groups(texts: Sequence[bytes] | Sequence[str], limit: int = 1 << 16) -> Iterator[Sequence]:
+    """Consecutive texts of about ``limit`` bytes (or characters) together; a longer text stands alone."""
     first, size = 0, 0
     for k, text in enumerate(texts):
         if size and size + len(text) > limit:
