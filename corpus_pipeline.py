@@ -17,20 +17,30 @@ from logward.sources.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A document with a null text counts as empty; an empty table stays empty.
+    """
+    # Python workers hold whole batches of texts, and keep that memory for the stages to come.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     model = quality.train(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, that with the smallest id. Null texts equal empty ones."""
     return exact.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near.near_duplicates(docs).where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are alike to nothing and stay, and so do documents
+    with a null id.
+    """
+    kept = near.near_duplicates(docs).where("id <=> component_id OR id IS NULL").select(F.col("id").alias("doc_id"))
+    kept = kept.distinct().withColumnRenamed("doc_id", "kept_id")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut and join the documents to training sequences."""
+    """Cut and join the documents to training sequences. A null text is only an end token."""
     return packing.pack_documents(docs)
 
 
