@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from logward.sources.tables import stored
 
 
-#: Ids in one run of neighbours.
-SPAN = 1024
+#: Ids in one run of neighbours, as a power of two.
+SPAN_BITS = 10
+#: Texts described together.
+RUN = 128
 
 
 def map_neighbours(docs: DataFrame, describe: Callable[[list[int], list[str]], pa.RecordBatch],
@@ -22,17 +24,21 @@ def map_neighbours(docs: DataFrame, describe: Callable[[list[int], list[str]], p
     ``describe(ids, texts)`` gets one text more than ids: the text that
     follows the last id. After the last document comes the first. Texts are
     shuffled once, by spans of ids; only the first document of each span is
-    copied to the span before it. Null texts are empty; ids must not be null.
+    copied to the span before it. Null texts are empty. A null id counts as
+    the smallest one (-2^63, which is also passed on). Rows that repeat an id
+    follow one another by text.
     """
-    docs = docs.select(F.col("id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    span = F.floor(F.col("id") / SPAN)
+    docs = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(-1 << 63)).alias("id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    span = F.shiftright("id", SPAN_BITS)
     spans = docs.groupBy(span.alias("span")).agg(F.min("id").alias("id"))
     order = Window.orderBy("span")  # one narrow row per span
     before = F.coalesce(F.lag("span").over(order), F.max("span").over(Window.partitionBy(F.lit(0))))
     firsts = stored(spans.select("id", before.alias("span")), "first-ids")
-    copied = docs.join(firsts, "id").dropDuplicates(["id"]).select("span", F.lit(True).alias("next"), "id", "text")
+    copied = (docs.join(firsts, "id").groupBy("span", "id").agg(F.min("text").alias("text"))
+              .select("span", F.lit(True).alias("next"), "id", "text"))
     rows = (docs.select(span.alias("span"), F.lit(False).alias("next"), "id", "text").union(copied)
-            .repartition("span").sortWithinPartitions("span", "next", "id"))
+            .repartition("span").sortWithinPartitions("span", "next", "id", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -42,7 +48,7 @@ def map_neighbours(docs: DataFrame, describe: Callable[[list[int], list[str]], p
                 texts.append(text)
                 if not is_next:
                     ids.append(name)
-                if is_next or len(ids) > SPAN // 8:
+                if is_next or len(ids) > RUN:
                     known = ids if is_next else ids[:-1]
                     if known:
                         yield describe(known, texts)

@@ -67,7 +67,10 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document and a version with its last quarter overwritten by the next one."""
+    """Fingerprint every document and a version with its last quarter overwritten by the next one.
+
+    ``near_edited`` and ``near_next`` follow from the returned fingerprints alone.
+    """
     docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
               "edited_fingerprint string, near_edited double, near_next double")
@@ -76,13 +79,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarters = [len(t) // 4 for t in texts[:-1]]
         edited = [t[:len(t) - q] + following[:q]
                   for t, q, following in zip(texts[:-1], quarters, texts[1:], strict=True)]
-        own, new = fingerprints.passages(texts), fingerprints.passages(edited)
+        own, new = (fingerprints.fingerprints(fingerprints.passages(t)) for t in (texts, edited))
         return pa.RecordBatch.from_arrays([pa.array(column) for column in (
             ids, [len(t) for t in texts[:-1]],
             [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in edited],
-            fingerprints.Sketches.of(own[:-1]).texts(), fingerprints.Sketches.of(new).texts(),
-            fingerprints.likeness(own[:-1], new),
-            fingerprints.likeness(own[:-1], own[1:]),
+            own[:-1], new, fingerprints.likeness(own[:-1], new), fingerprints.likeness(own[:-1], own[1:]),
         )], [field.split()[0] for field in schema.split(", ")])
 
     return neighbours.map_neighbours(docs, describe, schema)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logward.llm import exact, fingerprints, lines, mixing, near, packing, quality, secrets, sharding, warc
+from logward.llm import exact, fingerprints, lines, mixing, near, packing, quality, queries, secrets, sharding, warc
 
 SCHEMA = ("doc_id long, text string, source string, shard string, slot string, digest string, "
           "id string, row string, hub string")
@@ -172,9 +172,35 @@ def test_packing_uses_every_token_once(docs, none):
 
 def test_fingerprints_recover_differences():
     found = fingerprints.passages([t or "" for t in _texts()])
-    for a, b, (only_a, only_b) in zip(found, found[1:], fingerprints.differences(found[:-1], found[1:]), strict=False):
+    prints = fingerprints.fingerprints(found)
+    for a, b, (only_a, only_b) in zip(found, found[1:], fingerprints.differences(prints[:-1], prints[1:]), strict=False):
         assert set(only_a) == set(a) - set(b) and set(only_b) == set(b) - set(a)
-    assert fingerprints.likeness(found[:2], found[:2]) == [1.0, 1.0]
+    assert fingerprints.likeness(prints[:2], prints[:2]) == [1.0, 1.0]
+
+
+def test_passages_respect_paragraphs():
+    one, two, joined = fingerprints.passages(["a b c", "x y\n\na b c\nz", "x y a b c z"])
+    assert set(one) < set(two) and len(two) >= 3
+    assert not set(one) & set(joined)
+
+
+def test_edited_documents_and_their_fingerprints(spark, docs, none, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.document_fingerprints(spark, str(tmp_path)).collect()
+    texts = [(r.doc_id, r.text or "") for r in docs.sort("doc_id").collect()]  # one id stands twice
+    want = []
+    for k, (i, text) in enumerate(texts):
+        following = texts[(k + 1) % len(texts)][1]
+        edited = text[:len(text) - len(text) // 4] + following[:len(text) // 4]
+        want.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    assert sorted((r.doc_id, r.n_chars, r.edited_sha256) for r in rows) == sorted(want)
+    # The likeness follows from the returned columns alone.
+    rows.sort(key=lambda r: (r.doc_id, -r.near_next))  # the first of two equal rows is followed by the second
+    own, new = [r.fingerprint for r in rows], [r.edited_fingerprint for r in rows]
+    assert fingerprints.likeness(own, new) == [r.near_edited for r in rows]
+    assert fingerprints.likeness(own, own[1:] + own[:1]) == [r.near_next for r in rows]
+    none.write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert queries.document_fingerprints(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_archives_round_trip(spark):
