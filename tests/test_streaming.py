@@ -2,9 +2,14 @@
 
 import datetime as dt
 import json
+import random
+from collections import defaultdict
 
+from logward.operators.enrich import threat_features
+from logward.operators.scoring import score
 from logward.schemas import MESSAGE, REQUEST_KEY
-from logward.streaming import jobs
+from logward.sources.tables import read_table
+from logward.streaming import incidents, jobs
 
 
 def _message(partition, offset, line):
@@ -61,3 +66,39 @@ def test_stage_tap_runs_over_every_message(spark, tmp_path):
     finally:
         query.stop()
     assert sum(p["numInputRows"] for p in progress) == len(rows)
+
+
+def test_errors_after_attacks_match_brute_force(spark, data_root, tmp_path):
+    # Made-up requests of two clients within three minutes; many repeat, share a second or stand a minute apart.
+    rng = random.Random(8)
+    start = dt.datetime(2024, 5, 1, 12, 0)
+    urls = ["/a?q=1 union select 2", "/b?q=<script>alert(1)</script>", "/c?f=;cat /etc/passwd", "/plain", "/page"]
+
+    def message(n, seconds, client, url, code, late=0):
+        at = start + dt.timedelta(seconds=seconds)
+        line = f'{client} - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET {url.replace(" ", "%20")} HTTP/1.1" {code} 5 "-" "-"'
+        return (0, n, at + dt.timedelta(hours=late), 0, json.dumps(line).encode())
+    rows = [message(n, rng.choice([0, 3, 60, 61, 63, 120, 180]), f"10.0.0.{rng.randrange(2)}", rng.choice(urls),
+                    rng.choice([200, 500, 503]), late=3 * (n % 10 == 0)) for n in range(60)]
+    closing = message(99, 86_400, "10.0.0.9", "/plain", 200)
+    for k, part in enumerate([rows[:30], rows[30:], [closing]]):
+        spark.createDataFrame(part, MESSAGE).coalesce(1).write.parquet(f"{tmp_path}/in/batch={k}")
+    scores = read_table(spark, f"{data_root}/sf0.001", "score_table")
+    found = incidents.errors_after_attacks(_stream(spark, str(tmp_path / "in")), scores)
+    jobs.run_append(found, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+
+    timely = jobs.parsed_stream(spark.createDataFrame(rows, MESSAGE)).where("msg_time < '2024-05-01 14:00:00'")
+    requests = defaultdict(set)
+    for r in score(threat_features(timely), scores).collect():
+        requests[r.client_ip, r.timestamp, r.http_method, r.url, r.event_time].update(
+            {"attack"} if r.anomaly_label == 1 else set(), {"error"} if r.response_code >= 500 else set())
+    want = set()
+    for error in (key for key, kinds in requests.items() if "error" in kinds):
+        attacks = [a for a, kinds in requests.items() if "attack" in kinds and a != error and a[0] == error[0]
+                   and 0 <= (error[4] - a[4]).total_seconds() <= 60]
+        if attacks:
+            last = max(a[4] for a in attacks)
+            want.add((*error, len(attacks), last, min(a[3] for a in attacks if a[4] == last)))
+    got = [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert len(got) == len(want) > 10 and set(got) == want
+    assert any("attack" in requests[row[:5]] for row in want)
