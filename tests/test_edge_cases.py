@@ -6,7 +6,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from brute import json_literal
 from logward.functions.access_log import event_time, unwrap_envelope
+from logward.functions.json import json_string_literal
 from logward.operators import alerts, geo, parse, preprocess, scoring
 from logward.operators.enrich import threat_features
 
@@ -300,3 +302,9 @@ def test_a_late_row_leaves_other_clients_of_its_day(spark, tmp_path):
         merge_days(late, rows, str(tmp_path / "stats"))
     found = read_stats(spark, str(tmp_path / "stats")).orderBy("client_ip").collect()
     assert [(r.client_ip, r.requests) for r in found] == [("10.0.0.1", 1), ("10.0.0.2", 1)]
+
+
+def test_json_string_literals(spark):
+    texts = ["", None, 'a"b\\c', "plain / line", "x\n", "\n", "é", '\U0001F600 q"', "\x7f", '\t\\"', "a\\", "~ !"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_string_literal(F.col("t")))
+    assert {r[0]: r[1] for r in rows.collect()} == {t: None if t is None else json_literal(t) for t in texts}
