@@ -35,7 +35,17 @@ LINE_PATTERN = (
     f"(?:{SPACE}({ANY}+))?"
 )
 
-# Group numbers of the fields in LINE_PATTERN.
+# The same fields in lines that LINE_PATTERN rejects: leading white space, any
+# verb or user, HTTP/2, and the common format, which has no referrer or agent.
+LENIENT_PATTERN = (
+    f"^{SPACE}*({NOT_SPACE}+) {NOT_SPACE}+ {NOT_SPACE}+ "
+    f"\\[({D}{{2}}/{WORD}{{3}}/{D}{{4}}:{D}{{2}}:{D}{{2}}:{D}{{2}} [+-]{D}{{4}})\\] "
+    f"\"([A-Za-z]*) ([^\"]*?) HTTP/{D}(?:\\.{D})?\" "
+    f"({D}{{3}}) ({D}+|-)"
+    f"(?: \"([^\"]*)\" \"([^\"]*)\"(?:{SPACE}({ANY}+))?)?"
+)
+
+# Group numbers of the fields in both patterns.
 GROUPS = {"client_ip": 1, "timestamp": 2, "http_method": 3, "url": 4,
           "response_code": 5, "response_size": 6, "referrer": 7,
           "user_agent": 8, "extra_info": 9}
@@ -54,25 +64,25 @@ def unwrap_envelope(text: Column) -> Column:
     return F.replace(unwrapped, F.lit('\\"'), F.lit('"'))
 
 
-def matches_line(text: Column) -> Column:
+def matches_line(text: Column, pattern: str = LINE_PATTERN) -> Column:
     """True when the text matches the line grammar; null text gives false."""
-    return F.coalesce(text.rlike(LINE_PATTERN), F.lit(False))
+    return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
 # Separator of the groups in one extraction pass. A quote followed by a
 # line feed cannot occur inside any group: the client token holds no white
 # space, target, referrer and agent hold no quote, trailing text no line feed.
 _SEP = '"\n'
-# The line pattern, then the rest of the text; or, failing that, any text
-# (every group then empty). Replacing the whole text by the groups joined
-# with _SEP extracts all nine fields with one regex pass.
-_CAPTURE = "^(?:" + LINE_PATTERN[1:] + r"[\s\S]*|[\s\S]*)"
 _REPLACEMENT = _SEP.join(f"${i}" for i in range(1, 10))
 
 
-def line_parts(text: Column) -> Column:
+def line_parts(text: Column, pattern: str = LINE_PATTERN) -> Column:
     """Array of the nine group texts of a line (empty when a group is absent)."""
-    return F.split(F.regexp_replace(text, _CAPTURE, _REPLACEMENT), _SEP, -1)
+    # The line pattern, then the rest of the text; or, failing that, any text
+    # (every group then empty). Replacing the whole text by the groups joined
+    # with _SEP extracts all nine fields with one regex pass.
+    capture = "^(?:" + pattern[1:] + r"[\s\S]*|[\s\S]*)"
+    return F.split(F.regexp_replace(text, capture, _REPLACEMENT), _SEP, -1)
 
 
 def line_fields(parts: Column) -> dict[str, Column]:

@@ -95,3 +95,16 @@ def strip_quotes(address: Column) -> Column:
 def is_v4_mapped(hex_address: Column) -> Column:
     """True when a 32-digit address lies in the IPv4-mapped block."""
     return F.startswith(hex_address, F.lit(V4_MAPPED_PREFIX))
+
+
+def address_text(hex_address: Column) -> Column:
+    """The usual text of a 32-digit address: dotted decimal for IPv4, for IPv6
+    lower case without leading zeros, the longest run of zero groups as ``::``."""
+    v4 = F.concat_ws(".", *[F.conv(F.substring(hex_address, k, 2), 16, 10) for k in range(25, 33, 2)])
+    groups = F.concat_ws(":", *[F.regexp_replace(F.substring(hex_address, k, 4), "^0{1,3}", "")
+                                for k in range(1, 33, 4)])
+    v6 = groups
+    for zeros in range(2, 9):  # the longest run is tested first, as each step wraps the last
+        run = f"^(.*?)(?:^|:)0(?::0){{{zeros - 1}}}(?::|$)(.*)$"
+        v6 = F.when(groups.rlike(run), F.regexp_replace(groups, run, "$1::$2")).otherwise(v6)
+    return F.when(is_v4_mapped(hex_address), v4).otherwise(v6)

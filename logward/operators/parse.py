@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logward.functions.access_log import (line_fields, line_parts, matches_line,
-                                          unwrap_envelope)
+from logward.functions.access_log import (LINE_PATTERN, line_fields, line_parts,
+                                          matches_line, unwrap_envelope)
 from logward.schemas import REQUEST_COLUMNS
 from logward.sources.messages import decode_messages, unwrapped_messages
 
 
 def parse_lines(lines: DataFrame, text_col: str = "log_entry",
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, pattern: str = LINE_PATTERN) -> DataFrame:
     """Parse a column of log-line text into the nine request fields.
 
     Lines that do not match the grammar are dropped (see ``rejected_lines``
     for the complement). ``keep`` lists input columns carried through in
-    front of the fields; by default every column but the text.
+    front of the fields; by default every column but the text. ``pattern``
+    is the grammar.
     """
     if keep is None:
         keep = [c for c in lines.columns if c != text_col]
     text = F.col(text_col)
     fields = line_fields(F.col("__parts"))
-    return (lines.where(matches_line(text))
-            .withColumn("__parts", line_parts(text))
+    return (lines.where(matches_line(text, pattern))
+            .withColumn("__parts", line_parts(text, pattern))
             .select(*keep, *[fields[c].alias(c) for c in REQUEST_COLUMNS]))
 
 

@@ -3,7 +3,7 @@ classifier and the daily anomaly rate compare with them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logward.functions.times import utc_day
@@ -13,6 +13,7 @@ from logward.operators.parse import parse_messages
 from logward.operators.preprocess import with_normalized_url
 from logward.operators.scoring import class_probabilities, label_and_score
 from logward.plans import base
+from logward.schemas import FLAG_COLUMNS
 from logward.sources.tables import read_table, stored
 
 
@@ -86,6 +87,36 @@ def daily_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("day", "requests", "anomalies", "anomaly_rate", "judged", "confirmed"))
 
 
+#: Verdicts that the classifier should have for each method and flag combination.
+WANTED_VERDICTS = 30
+
+
+def analyst_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unjudged requests to label next, so that every input the classifier can
+    tell apart gets ``WANTED_VERDICTS`` verdicts.
+
+    Each combination of method and threat flags asks for as many distinct
+    method and URL pairs as it lacks verdicts: the most requested first,
+    ties by URL. The first message of a pair is the one to judge. Pairs
+    with a verdict on any message are left out.
+    """
+    alike = ["http_method", *FLAG_COLUMNS]
+    judged = stored(judged_messages(spark, tables_dir).groupBy(*alike, "url").agg(F.count(F.lit(1)).alias("n")),
+                    "judged-urls")
+    held = judged.groupBy(*alike).agg(F.sum("n").alias("held"))
+    first = F.min(F.struct("msg_time", "partition", "offset"))
+    pairs = (base.requests(spark, tables_dir).groupBy("http_method", "url")
+             .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("client_ip").alias("clients"),
+                  first.alias("first"))
+             .join(judged.select("http_method", "url"), ["http_method", "url"], "left_anti"))
+    # Spark keeps the best rows of each task before the shuffle, as the bound is a constant.
+    best = Window.partitionBy(*alike).orderBy(F.desc("requests"), "url")
+    return (threat_features(pairs).withColumn("place", F.row_number().over(best))
+            .where(F.col("place") <= WANTED_VERDICTS).join(held, alike, "left")
+            .where(F.col("place") <= WANTED_VERDICTS - F.coalesce("held", F.lit(0)))
+            .select(*alike, "place", "url", "requests", "clients", "first.partition", "first.offset"))
+
+
 def with_event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", event_time_of(F.col("timestamp")))
 
