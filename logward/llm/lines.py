@@ -10,10 +10,11 @@ positional and bitmap filters). What passes is verified on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logward.llm.shingles import text_groups, word_hashes
@@ -22,6 +23,13 @@ from logward.sources.tables import stored
 PERCENT = 80
 #: Words are counted in this many cells (a power of two), so the table of counts never grows.
 RARITY_BITS = 18
+#: Lists of up to this many lines are settled where they are read; longer ones are joined by Spark.
+SHORT_LIST = 500
+#: A cell with more than this part of all words (one in so many) is crowded.
+CROWDED = 1000
+
+LIST_FIELDS = ["word", "digest", "n", "place", "sketch"]
+PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", *LIST_FIELDS]])
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -103,21 +111,94 @@ def _possible(a: str, b: str) -> Column:
             & ((100 + PERCENT) * F.bit_count(s.bitwiseXOR(t)) <= (100 - PERCENT) * (n + m)))
 
 
-def _matching(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """Digests ``b`` of the ``pairs(a, b)`` whose whole sets match."""
+def _pairs(entries: pa.Table) -> pa.Table:
+    """Pairs ``a``, ``b`` of lines that the filters let pass, in lists sorted by word and size."""
+    word, digest, n, place, sketch = (entries.column(c).to_numpy() for c in LIST_FIELDS)
+    sketch = sketch.view(np.uint64)
+    found, left, step = [], np.arange(len(word)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(word)]
+        other = left + step
+        # Sizes ascend, so a line is through once it meets one that is too long.
+        near = (word[left] == word[other]) & (100 * n[left] >= PERCENT * n[other])
+        left, other = left[near], other[near]
+        both = n[left] + n[other]
+        passed = (((100 + PERCENT) * np.minimum(n[left] - place[left], n[other] - place[other]) >= PERCENT * both)
+                  & ((100 + PERCENT) * np.bitwise_count(sketch[left] ^ sketch[other]) <= (100 - PERCENT) * both))
+        found.append(np.sort([digest[left[passed]], digest[other[passed]]], axis=0))
+    a, b = np.concatenate([*found, np.empty((2, 0), np.int64)], axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _pairs_or_lists(crowded: np.ndarray, short_list: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From entries sorted by word and size, the possible pairs of each short list.
+
+    The entries of lists longer than ``short_list``, or of words in
+    ``crowded`` cells, are given back as they are. No more than a short
+    list and a batch are held at a time.
+    """
+    def rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        kept = {f.name: f.type for f in PAIRS_AND_LISTS}
+        columns = [table.column(c) if c in table.column_names else pa.nulls(table.num_rows, t) for c, t in kept.items()]
+        yield from pa.table(columns, PAIRS_AND_LISTS).to_batches()
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, long_word = None, None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                batch = pa.Table.from_batches([batch])
+                held = batch if held is None else pa.concat_tables([held, batch])
+            if not held:
+                continue
+            word = held.column("word").to_numpy()
+            start = np.flatnonzero(np.diff(word, prepend=~word[:1]) != 0)
+            size = np.diff(start, append=len(word))
+            long = (size > short_list) | (word[start] == long_word) | crowded[_cell(word[start].view(np.uint64))]
+            # The last list may go on in the next batch, unless it is known to be long already.
+            ended = len(word) if batch is None or long[-1] else start[-1]
+            long_word = word[-1] if long[-1] else None
+            in_long = np.repeat(long, size)[:ended]
+            done, held = held.slice(0, ended), held.slice(ended)
+            yield from rows(done.filter(pa.array(in_long)))
+            yield from rows(_pairs(done.filter(pa.array(~in_long))))
+    return settle
+
+
+def _matching(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Digests of the lines that match an earlier one, among ``pairs(a, b)`` of digests in any order."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "paired-lines")
-    homes = distinct.join(wanted, "digest", "left_semi").select("first.id").distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(firsts, "digest"),
+                    "paired-lines")
+    homes = wanted.select("first.id").distinct()
     sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, words array<long>")
-                  .join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "line-sets")
-    overlap = F.size(F.array_intersect("in_a", "in_b"))
-    return stored(pairs.join(sets.select(F.col("digest").alias("a"), F.col("words").alias("in_a")), "a")
-                  .join(sets.select(F.col("digest").alias("b"), F.col("words").alias("in_b")), "b")
-                  .where(100 * overlap >= PERCENT * (F.size("in_a") + F.size("in_b") - overlap))
-                  .select(F.col("b").alias("digest")).distinct(), "matching-lines")
+                  .join(wanted, "digest").dropDuplicates(["digest"]), "line-sets")
+    side = lambda name: sets.select(F.col("digest").alias(name), F.struct("first", "words").alias(f"of_{name}"))
+    overlap = F.size(F.array_intersect("of_a.words", "of_b.words"))
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                  .where((100 * overlap >= PERCENT * (F.size("of_a.words") + F.size("of_b.words") - overlap))
+                         & (F.col("of_a.first") != F.col("of_b.first")))
+                  .select(F.when(F.col("of_a.first") > F.col("of_b.first"), F.col("a")).otherwise(F.col("b"))
+                          .alias("digest")).distinct(), "matching-lines")
+
+
+def _matching_in_long_lists(lists: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """As ``_matching``, for the lines in long lists.
+
+    A line that matches the earliest line of a list is settled; only the
+    others look at whole lists. So a large group of near copies never forms
+    all its pairs.
+    """
+    lists = stored(lists.join(firsts, "digest").select("word", F.struct("first", *LIST_FIELDS[1:]).alias("b")), "long-lists")
+    digests = lambda pairs: pairs.where(_possible("a", "b")).select(
+        F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
+    earliest = lists.groupBy("word").agg(F.min("b").alias("a"))
+    settled = _matching(digests(lists.join(earliest, "word")), firsts, docs)
+    others = lists.join(settled, F.col("b.digest") == settled["digest"], "left_anti")
+    return settled.union(_matching(digests(lists.withColumnRenamed("b", "a").join(others, "word")), firsts, docs))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     """``(id, line)`` of each line of ``docs(id, text)`` that matches an earlier one.
 
     Lines are numbered from 0 and ordered by document id, then number.
@@ -129,24 +210,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(docs.mapInArrow(
         _prefixes(counts), "id long, line long, n long, digest long, sketch long, prefix array<long>"), "lines")
     # From here on equal lines are one row, however often they occur.
-    distinct = stored(lines.groupBy("digest").agg(
-        F.min(F.struct("id", "line")).alias("first"),
-        *[F.max(name).alias(name) for name in ("n", "sketch", "prefix")]), "distinct-lines")
-
-    # Each line stands in the lists of its rarest words, beside the earliest line of the list.
-    same = Window.partitionBy("word")
-    line = F.struct("first", "digest", "n", "sketch", "place")
-    lists = stored(distinct.select("first", "digest", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-                   .select("word", line.alias("b")).withColumns({"a": F.min("b").over(same), "last": F.max("b").over(same)})
-                   .where("a < last").select("word", "a", "b"), "line-lists")
-    # A line that matches the earliest line of a list is settled; only the others look at whole lists.
-    settled = _matching(lists.where(_possible("a", "b")).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")),
-                        distinct, docs)
-    whole = lists.select("word", F.col("b").alias("a"))
-    others = lists.select("word", "b").join(settled, F.col("b.digest") == settled["digest"], "left_anti")
-    pairs = whole.join(others, "word").where(_possible("a", "b"))
-    repeats = settled.union(_matching(pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")), distinct, docs))
-    earliest = distinct.join(repeats.withColumn("repeats", F.lit(True)), "digest", "left").select(
+    firsts = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
+    distinct = lines.groupBy("digest").agg(*[F.max(name).alias(name) for name in ("n", "sketch", "prefix")])
+
+    # Each line stands in the lists of its rarest words. A crowded word's list is spread over tasks.
+    crowded = counts > counts.sum() // CROWDED
+    cell = F.shiftrightunsigned("word", 64 - RARITY_BITS)
+    spread = F.when(cell.isin(np.flatnonzero(crowded).tolist()), F.pmod("digest", F.lit(CROWDED))).otherwise(0)
+    found = stored(distinct.select("digest", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+                   .select(*LIST_FIELDS).repartition("word", spread).sortWithinPartitions("word", "n")
+                   .mapInArrow(_pairs_or_lists(crowded, short_list),
+                               "a long, b long, word long, digest long, n long, place int, sketch long"), "line-lists")
+    repeats = _matching(found.where("word IS NULL").select("a", "b"), firsts, docs)
+    long = found.where("word IS NOT NULL").select(*LIST_FIELDS)
+    if not long.isEmpty():
+        repeats = repeats.union(_matching_in_long_lists(long, firsts, docs))
+    earliest = firsts.join(repeats.distinct().withColumn("repeats", F.lit(True)), "digest", "left").select(
         "digest", F.when(F.col("repeats").isNull(), F.col("first")).alias("first"))
     return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line").distinct()
 

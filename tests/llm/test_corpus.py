@@ -120,6 +120,9 @@ def test_repeated_lines_match_brute_force(docs, none):
         want[i] = None if text is None else "\n".join(stays)
     assert {r["id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()} == want
     assert lines.drop_repeated_lines(none).count() == 0
+    texts = docs.selectExpr("doc_id AS id", "text")
+    found = [{tuple(r) for r in lines.repeated_lines(texts, short_list).collect()} for short_list in (1, lines.SHORT_LIST)]
+    assert found[0] == found[1] != set()  # short and long lists are settled in different ways
 
 
 def test_mix_meets_targets(docs, none):
