@@ -2,9 +2,9 @@
 
 An exact set-similarity join: a line is the set of its words, ordered by
 rarity. Two lines with a Jaccard similarity of 80 % share one of the rarest
-fifth (the prefix filter). Their sizes, the places of the shared word and a
-64-bit sketch of each set bound the overlap still possible (length,
-positional and bitmap filters). What passes is verified on the whole sets.
+fifth (the prefix filter), long lines several of them. Their sizes, the places
+of a shared word and a 64-bit sketch of each set bound the overlap still
+possible (length, positional and bitmap filters). What passes is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ SHORT_LIST = 500
 #: A cell with more than this part of all words (one in so many) is crowded.
 CROWDED = 1000
 
+#: Parts of the longer sketch that pairs must pass before their whole sets are compared.
+WIDE = ["wide0", "wide1", "wide2", "wide3"]
 LIST_FIELDS = ["word", "digest", "n", "place", "sketch"]
-PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", *LIST_FIELDS]])
+PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", "need", *LIST_FIELDS]])
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -83,6 +85,8 @@ def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             size = np.diff(start, append=len(words))
             digests = _digests(start, words)
             sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), start)
+            bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
+            wide = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), start) for k in range(len(WIDE))]
             length = np.zeros(len(size), int)
             first = np.unique(digests, return_index=True)[1]
             length[first] = size[first] + PERCENT * size[first] // -100 + 1
@@ -90,8 +94,9 @@ def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             place = np.arange(len(words)) - np.repeat(start, size)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(number, pa.int64()), pa.array(size, pa.int64()), pa.array(digests),
-                 pa.array(sketch.view(np.int64)), _lists(length, rare[place < np.repeat(length, size)])],
-                ["id", "line", "n", "digest", "sketch", "prefix"])
+                 pa.array(sketch.view(np.int64)), _lists(length, rare[place < np.repeat(length, size)]),
+                 *[pa.array(w.view(np.int64)) for w in wide]],
+                ["id", "line", "n", "digest", "sketch", "prefix", *WIDE])
     return prefixes
 
 
@@ -112,7 +117,11 @@ def _possible(a: str, b: str) -> Column:
 
 
 def _pairs(entries: pa.Table) -> pa.Table:
-    """Pairs ``a``, ``b`` of lines that the filters let pass, in lists sorted by word and size."""
+    """Pairs ``a``, ``b`` of lines that the filters let pass, in lists sorted by word and size.
+
+    ``need`` is how many of their rarest words a matching pair has in common
+    at least; the pair comes once for each that it has.
+    """
     word, digest, n, place, sketch = (entries.column(c).to_numpy() for c in LIST_FIELDS)
     sketch = sketch.view(np.uint64)
     found, left, step = [], np.arange(len(word)), 0
@@ -124,11 +133,14 @@ def _pairs(entries: pa.Table) -> pa.Table:
         near = (word[left] == word[other]) & (100 * n[left] >= PERCENT * n[other])
         left, other = left[near], other[near]
         both = n[left] + n[other]
-        passed = (((100 + PERCENT) * np.minimum(n[left] - place[left], n[other] - place[other]) >= PERCENT * both)
+        overlap = -(PERCENT * both // -(100 + PERCENT))
+        before = np.minimum(place[left], place[other])
+        passed = ((before + np.minimum(n[left] - place[left], n[other] - place[other]) >= overlap)
                   & ((100 + PERCENT) * np.bitwise_count(sketch[left] ^ sketch[other]) <= (100 - PERCENT) * both))
-        found.append(np.sort([digest[left[passed]], digest[other[passed]]], axis=0))
-    a, b = np.concatenate([*found, np.empty((2, 0), np.int64)], axis=1)
-    return pa.table({"a": a, "b": b})
+        need = overlap + PERCENT * n[other] // -100 + 1
+        found.append(np.vstack([np.sort([digest[left[passed]], digest[other[passed]]], axis=0), need[passed]]))
+    a, b, need = np.concatenate([*found, np.empty((3, 0), np.int64)], axis=1)
+    return pa.table({"a": a, "b": b, "need": need})
 
 
 def _pairs_or_lists(crowded: np.ndarray, short_list: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -167,8 +179,13 @@ def _pairs_or_lists(crowded: np.ndarray, short_list: int) -> Callable[[Iterator[
 
 def _matching(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Digests of the lines that match an earlier one, among ``pairs(a, b)`` of digests in any order."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(firsts, "digest"),
+    known = lambda name: firsts.select(F.col("digest").alias(name), F.struct("n", *WIDE).alias(f"of_{name}"))
+    differ = sum(F.bit_count(F.col(f"of_a.{w}").bitwiseXOR(F.col(f"of_b.{w}"))) for w in WIDE)
+    pairs = stored(pairs.distinct().join(known("a"), "a").join(known("b"), "b")
+                   .where((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("of_a.n") + F.col("of_b.n")))
+                   .select("a", "b"), "line-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+                    .join(firsts.select("digest", "first"), "digest"),
                     "paired-lines")
     homes = wanted.select("first.id").distinct()
     sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, words array<long>")
@@ -189,7 +206,7 @@ def _matching_in_long_lists(lists: DataFrame, firsts: DataFrame, docs: DataFrame
     others look at whole lists. So a large group of near copies never forms
     all its pairs.
     """
-    lists = stored(lists.join(firsts, "digest").select("word", F.struct("first", *LIST_FIELDS[1:]).alias("b")), "long-lists")
+    lists = stored(lists.join(firsts.select("digest", "first"), "digest").select("word", F.struct("first", *LIST_FIELDS[1:]).alias("b")), "long-lists")
     digests = lambda pairs: pairs.where(_possible("a", "b")).select(
         F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
     earliest = lists.groupBy("word").agg(F.min("b").alias("a"))
@@ -208,9 +225,11 @@ def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     cells = docs.mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     lines = stored(docs.mapInArrow(
-        _prefixes(counts), "id long, line long, n long, digest long, sketch long, prefix array<long>"), "lines")
+        _prefixes(counts), "id long, line long, n long, digest long, sketch long, prefix array<long>, "
+        + ", ".join(f"{w} long" for w in WIDE)), "lines")
     # From here on equal lines are one row, however often they occur.
-    firsts = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
+    firsts = stored(lines.groupBy("digest").agg(
+        F.min(F.struct("id", "line")).alias("first"), *[F.max(name).alias(name) for name in ("n", *WIDE)]), "first-lines")
     distinct = lines.groupBy("digest").agg(*[F.max(name).alias(name) for name in ("n", "sketch", "prefix")])
 
     # Each line stands in the lists of its rarest words. A crowded word's list is spread over tasks.
@@ -220,11 +239,16 @@ def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     found = stored(distinct.select("digest", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
                    .select(*LIST_FIELDS).repartition("word", spread).sortWithinPartitions("word", "n")
                    .mapInArrow(_pairs_or_lists(crowded, short_list),
-                               "a long, b long, word long, digest long, n long, place int, sketch long"), "line-lists")
-    repeats = _matching(found.where("word IS NULL").select("a", "b"), firsts, docs)
+                               "a long, b long, need long, word long, digest long, n long, place int, sketch long"), "line-lists")
+    pairs = found.where("word IS NULL").groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("need").alias("need"))
     long = found.where("word IS NOT NULL").select(*LIST_FIELDS)
-    if not long.isEmpty():
-        repeats = repeats.union(_matching_in_long_lists(long, firsts, docs))
+    if long.isEmpty():
+        repeats = _matching(pairs.where("shared >= need").select("a", "b"), firsts, docs)
+    else:
+        # Words that a pair shares in long lists are not counted yet.
+        elsewhere = long.groupBy(F.col("digest").alias("a")).agg(F.count("*").alias("uncounted"))
+        likely = pairs.join(elsewhere, "a", "left").where(F.col("shared") + F.coalesce("uncounted", F.lit(0)) >= F.col("need"))
+        repeats = _matching(likely.select("a", "b"), firsts, docs).union(_matching_in_long_lists(long, firsts, docs))
     earliest = firsts.join(repeats.distinct().withColumn("repeats", F.lit(True)), "digest", "left").select(
         "digest", F.when(F.col("repeats").isNull(), F.col("first")).alias("first"))
     return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line").distinct()
