@@ -2,7 +2,7 @@
 
 An exact set-similarity join: a line is the set of its words, ordered by
 rarity. Two lines with a Jaccard similarity of 80 % share one of the rarest
-fifth (the prefix filter), long lines several of them. Their sizes, the places
+fifth (the prefix filter). Their sizes, the places
 of a shared word and a 64-bit sketch of each set bound the overlap still
 possible (length, positional and bitmap filters). What passes is verified on the whole sets.
 """
@@ -31,7 +31,7 @@ CROWDED = 1000
 #: Parts of the longer sketch that pairs must pass before their whole sets are compared.
 WIDE = ["wide0", "wide1", "wide2", "wide3"]
 LIST_FIELDS = ["word", "digest", "n", "place", "sketch"]
-PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", "need", *LIST_FIELDS]])
+PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", *LIST_FIELDS]])
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -119,8 +119,7 @@ def _possible(a: str, b: str) -> Column:
 def _pairs(entries: pa.Table) -> pa.Table:
     """Pairs ``a``, ``b`` of lines that the filters let pass, in lists sorted by word and size.
 
-    ``need`` is how many of their rarest words a matching pair has in common
-    at least; the pair comes once for each that it has.
+    The first word that a matching pair has in common passes; later ones need not.
     """
     word, digest, n, place, sketch = (entries.column(c).to_numpy() for c in LIST_FIELDS)
     sketch = sketch.view(np.uint64)
@@ -133,14 +132,11 @@ def _pairs(entries: pa.Table) -> pa.Table:
         near = (word[left] == word[other]) & (100 * n[left] >= PERCENT * n[other])
         left, other = left[near], other[near]
         both = n[left] + n[other]
-        overlap = -(PERCENT * both // -(100 + PERCENT))
-        before = np.minimum(place[left], place[other])
-        passed = ((before + np.minimum(n[left] - place[left], n[other] - place[other]) >= overlap)
+        passed = (((100 + PERCENT) * np.minimum(n[left] - place[left], n[other] - place[other]) >= PERCENT * both)
                   & ((100 + PERCENT) * np.bitwise_count(sketch[left] ^ sketch[other]) <= (100 - PERCENT) * both))
-        need = overlap + PERCENT * n[other] // -100 + 1
-        found.append(np.vstack([np.sort([digest[left[passed]], digest[other[passed]]], axis=0), need[passed]]))
-    a, b, need = np.concatenate([*found, np.empty((3, 0), np.int64)], axis=1)
-    return pa.table({"a": a, "b": b, "need": need})
+        found.append(np.sort([digest[left[passed]], digest[other[passed]]], axis=0))
+    a, b = np.concatenate([*found, np.empty((2, 0), np.int64)], axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def _pairs_or_lists(crowded: np.ndarray, short_list: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -239,16 +235,11 @@ def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     found = stored(distinct.select("digest", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
                    .select(*LIST_FIELDS).repartition("word", spread).sortWithinPartitions("word", "n")
                    .mapInArrow(_pairs_or_lists(crowded, short_list),
-                               "a long, b long, need long, word long, digest long, n long, place int, sketch long"), "line-lists")
-    pairs = found.where("word IS NULL").groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("need").alias("need"))
+                               "a long, b long, word long, digest long, n long, place int, sketch long"), "line-lists")
+    repeats = _matching(found.where("word IS NULL").select("a", "b"), firsts, docs)
     long = found.where("word IS NOT NULL").select(*LIST_FIELDS)
-    if long.isEmpty():
-        repeats = _matching(pairs.where("shared >= need").select("a", "b"), firsts, docs)
-    else:
-        # Words that a pair shares in long lists are not counted yet.
-        elsewhere = long.groupBy(F.col("digest").alias("a")).agg(F.count("*").alias("uncounted"))
-        likely = pairs.join(elsewhere, "a", "left").where(F.col("shared") + F.coalesce("uncounted", F.lit(0)) >= F.col("need"))
-        repeats = _matching(likely.select("a", "b"), firsts, docs).union(_matching_in_long_lists(long, firsts, docs))
+    if not long.isEmpty():
+        repeats = repeats.union(_matching_in_long_lists(long, firsts, docs))
     earliest = firsts.join(repeats.distinct().withColumn("repeats", F.lit(True)), "digest", "left").select(
         "digest", F.when(F.col("repeats").isNull(), F.col("first")).alias("first"))
     return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line").distinct()
