@@ -9,7 +9,7 @@ from logward.operators.enrich import threat_features
 from logward.operators.scoring import score
 from logward.schemas import MESSAGE, REQUEST_KEY
 from logward.sources.tables import read_table
-from logward.streaming import incidents, jobs
+from logward.streaming import incidents, jobs, sinks
 
 
 def _message(partition, offset, line):
@@ -102,3 +102,15 @@ def test_errors_after_attacks_match_brute_force(spark, data_root, tmp_path):
     got = [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert len(got) == len(want) > 10 and set(got) == want
     assert any("attack" in requests[row[:5]] for row in want)
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up rows of one day, spread as the state partitions of a stream would be.
+    def files(rows):
+        batch = spark.range(0, rows, numPartitions=8).selectExpr("id", "timestamp'2024-05-01 12:00:00' AS event_time").persist()
+        sinks.published_table(str(tmp_path / "rows"))(batch, rows)
+        batch.unpersist()
+        assert spark.read.parquet(str(tmp_path / f"rows/epoch={rows}")).select("id").distinct().count() == rows
+        return len(list((tmp_path / f"rows/epoch={rows}/event_day=2024-05-01").glob("part-*")))
+    assert files(100) == 1
+    assert files(600_000) == 3
