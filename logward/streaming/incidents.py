@@ -28,17 +28,26 @@ def _timely() -> Column:
     return F.coalesce(apart <= TOLERANCE_HOURS * 3_600_000_000, F.lit(False))
 
 
+def _parsed_where(messages: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the parsed messages that meet ``condition``.
+
+    A generator gives the rows: Spark would push a filter below the parsing
+    and take each line apart again for every field that the filter reads.
+    """
+    kept = F.filter(F.array(F.struct(condition.alias("kept"), *columns)), lambda row: row["kept"])
+    return parsed_stream(messages).select(F.inline(kept)).drop("kept")
+
+
 def late_messages(messages: DataFrame) -> DataFrame:
     """Parsed messages without a request time, or too far from the broker's time."""
-    return parsed_stream(messages).where(~_timely()).select(
-        "partition", "offset", "msg_time", *REQUEST_KEY, "event_time")
+    return _parsed_where(messages, ~_timely(), ["partition", "offset", "msg_time", *REQUEST_KEY, "event_time"])
 
 
 def _timely_requests(messages: DataFrame) -> DataFrame:
     """Messages near the broker's time. They may lie up to twice the tolerance
     apart in request time when they arrive together, so the watermark waits
     that long; state older than it is dropped."""
-    return (parsed_stream(messages).where(_timely())
+    return (_parsed_where(messages, _timely(), [*REQUEST_KEY, "response_code", "event_time"])
             .withWatermark("event_time", f"{2 * TOLERANCE_HOURS} hours 1 second"))
 
 

@@ -114,3 +114,12 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
         return len(list((tmp_path / f"rows/epoch={rows}/event_day=2024-05-01").glob("part-*")))
     assert files(100) == 1
     assert files(600_000) == 3
+
+
+def test_timely_and_late_messages_take_each_line_apart_once(spark, capsys):
+    messages = spark.createDataFrame([_message(0, 1, LINE.format(n=1, s=1))], MESSAGE)
+    for parsed in (incidents.late_messages(messages), incidents._timely_requests(messages)):
+        capsys.readouterr()
+        parsed.explain("extended")
+        optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert optimized.count("split(regexp_replace(") == 1
