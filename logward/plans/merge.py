@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from logward.functions.times import utc_day
 from logward.operators.enrich import threat_features
+from logward.plans import base
 from logward.schemas import FLAG_COLUMNS
 from logward.session import new_work_path
 
 
 def client_daily_stats(rows: DataFrame) -> DataFrame:
-    """Per (client, UTC day): requests, flagged, anomalies, first and last seen."""
-    flagged = threat_features(rows.select("client_ip", "url", "anomaly_label", "event_time"))
+    """Per (client, UTC day): requests, flagged, anomalies, first and last seen.
+
+    Rows that come with their threat flags keep them; else the URL gives them.
+    """
+    needed = ["client_ip", "anomaly_label", "event_time"]
+    flagged = (rows.select(*needed, *FLAG_COLUMNS) if set(FLAG_COLUMNS) <= set(rows.columns)
+               else threat_features(rows.select(*needed, "url")))
     any_flag = F.greatest(*[F.col(c) for c in FLAG_COLUMNS]) == 1
     return (flagged.where(F.col("event_time").isNotNull())
             .groupBy("client_ip", utc_day("event_time").alias("day"))
@@ -35,7 +41,8 @@ def client_daily_stats(rows: DataFrame) -> DataFrame:
 def merge_days(arrived: DataFrame, published: DataFrame, table_path: str) -> None:
     """Bring the days of the ``arrived`` rows up to date from all ``published`` rows."""
     days = arrived.select(utc_day("event_time").alias("day")).where("day IS NOT NULL").distinct()
-    whole = published.withColumn("day", utc_day("event_time")).join(days, "day", "left_semi")
+    # There are few days: the published rows stay where they are read.
+    whole = published.withColumn("day", utc_day("event_time")).join(F.broadcast(days), "day", "left_semi")
     # Rebalanced on the day so each day partition gets a few right-sized
     # files rather than one per task.
     (client_daily_stats(whole)
@@ -53,10 +60,9 @@ def read_stats(spark: SparkSession, table_path: str) -> DataFrame:
 
 def merge_client_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the standing table from the backfill, as if the later half of the topic came in late."""
-    from logward.plans.stages import published
     scored = new_work_path(spark, "scored")
-    (published(spark, tables_dir).where(F.col("event_time").isNotNull())
-     .select("batch_id", "client_ip", "url", "anomaly_label", "event_time").write.parquet(scored))
+    (base.with_event_time(base.scored(spark, tables_dir))
+     .select("batch_id", "client_ip", *FLAG_COLUMNS, "anomaly_label", "event_time").write.parquet(scored))
     rows = spark.read.parquet(scored)
     path = new_work_path(spark, "client-daily-stats")
     middle = rows.agg(F.max("batch_id")).first()[0] or 0

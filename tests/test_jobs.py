@@ -34,6 +34,15 @@ def test_repeated_merges_equal_one_aggregation(spark, tables_dir):
     assert max(got.values()) == 1
 
 
+def test_daily_statistics_take_the_flags_that_rows_bring(spark):
+    # Made-up scored rows without a URL.
+    rows = spark.sql("""SELECT '10.0.0.1' AS client_ip, 0 AS anomaly_label, timestamp'2024-05-01 12:00:00' AS event_time,
+        flag AS has_sql_keyword, 0 AS has_xss_keyword, 0 AS has_cmd_keyword, 0 AS has_encoded_char
+        FROM VALUES (0), (1), (1) AS v(flag)""")
+    stats = merge.client_daily_stats(rows).first()
+    assert (stats.requests, stats.flagged, stats.anomalies) == (3, 2, 0)
+
+
 def test_alerts_are_posted_once_per_batch_and_failures_recorded(spark, data_root, tmp_path):
     posts = tmp_path / "posts"
     posts.mkdir()
