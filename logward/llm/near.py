@@ -81,12 +81,12 @@ def _digest(shingles: np.ndarray) -> int:
 
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size and digest, and the head shingles to look up elsewhere.
+    """Per set its digest, and the head shingles to look up elsewhere.
 
     A shingle goes out for two of a batch's sets at most. That is enough to
     show that others share it; further sets of the batch count it as shared
     at once (``known``). So a shingle in a third of all texts still sends
-    two rows a batch.
+    two rows a batch. A set with nothing left to look up asks for its digest.
     """
     for batch in batches:
         sets = list(shingle_sets(_texts(batch.column(1)), WIDTH))
@@ -105,10 +105,18 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, owner = every[nth < 2], owner[nth < 2]
         order = np.argsort(owner, kind="stable")
         asked = np.split(every[order], np.cumsum(np.bincount(owner, minlength=len(sets)))[:-1])
+        asked = [digests[k:k + 1].view(np.uint64) if known[k] and not len(a) else a for k, a in enumerate(asked)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests),
-             pa.array(known, pa.int64()), _list_array(asked)],
-            ["id", "n", "digest", "known", "asked"])
+            [pa.array(digests), pa.array(known, pa.int64()), _list_array(asked)], ["digest", "known", "asked"])
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document its set's size and digest."""
+    for batch in batches:
+        sets = list(shingle_sets(_texts(batch.column(1)), WIDTH))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([_digest(s) for s in sets], pa.int64())], ["id", "n", "digest"])
 
 
 def _whole_sets(screened: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -212,20 +220,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and are linked with nothing. Repeated rows belong to one component.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    heads = stored(texts.mapInArrow(_heads, "id long, n long, digest long, known long, asked array<long>"),
-                   "shingle-heads")
+    sizes = stored(texts.mapInArrow(_sizes, "id long, n long, digest long"), "set-sizes")
 
-    # Screen: sets with enough head shingles that another set shares.
+    # Screen: sets with enough head shingles that another set shares. Texts are
+    # hashed again for it, as the heads of all sets would fill the disk.
     lists = Window.partitionBy("shingle")
-    shared = (heads.select("digest", F.explode("asked").alias("shingle"))
+    shared = (texts.mapInArrow(_heads, "digest long, known long, asked array<long>")
+              .select("digest", "known", F.posexplode("asked").alias("place", "shingle"))
+              .withColumn("known", F.when(F.col("place") == 0, F.col("known")).otherwise(0))  # one row of a set is enough
               .withColumns({"low": F.min("digest").over(lists), "high": F.max("digest").over(lists)})
-              .where("low < high").select("digest", "shingle").distinct()
-              .groupBy("digest").agg(F.count("*").alias("shared")))
-    classes = heads.where("n > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.max("known").alias("known"))
-    screened = stored(classes.join(shared, "digest", "left")
-                      .where(F.coalesce("shared", F.lit(0)) + F.col("known")
-                             >= head_overlap(F.col("n"), SCREEN))
+              .where("low < high OR known > 0")
+              .groupBy("digest", "shingle").agg(F.max("known").alias("known"), F.max(F.expr("low < high")).alias("common"))
+              .groupBy("digest").agg((F.count_if("common") + F.max("known")).alias("shared")))
+    classes = sizes.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    screened = stored(classes.join(shared, "digest")
+                      .where(F.col("shared") >= head_overlap(F.col("n"), SCREEN))
                       .select("id"), "screened-sets")
     # Texts are never shuffled. A text that the map lets pass by chance has no partner, or is a copy.
     found = stored(texts.select(map_place().alias("place"), "text")
@@ -235,8 +244,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     "copied-sets")
     sets = found
     if not copied.isEmpty():
-        sets = stored(found.join(copied, "digest", "left_anti").unionByName(
-            found.join(copied, "digest", "left_semi").dropDuplicates(["digest"])), "shingle-sets")
+        # Only sets with copies are stored again.
+        single = stored(found.join(copied, "digest", "left_semi").dropDuplicates(["digest"]), "single-sets")
+        sets = found.join(copied, "digest", "left_anti").unionByName(single)
 
     # Group: lists of the head shingles, without the longest of each set.
     heads_left = sets.select("digest", F.explode("head").alias("shingle"))
@@ -271,6 +281,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reached = joined.join(smallest, "component").select("digest", "component_id")
     names = stored(classes.select("digest", "id").join(reached, "digest", "left")
                    .select("digest", F.coalesce("component_id", "id").alias("component_id")), "near-classes")
-    return (heads.select("id", "n", "digest").join(names, "digest", "left")
+    return (sizes.join(names, "digest", "left")
             .select("id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))

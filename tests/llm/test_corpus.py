@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logward.llm import exact, fingerprints, lines, mixing, near, packing, quality, queries, secrets, sharding, warc
+from logward.sources import tables
 
 SCHEMA = ("doc_id long, text string, source string, shard string, slot string, digest string, "
           "id string, row string, hub string")
@@ -108,6 +109,23 @@ def test_near_duplicates_match_all_pairs(docs, none, monkeypatch, block_sets):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_store_shingles_once(spark, monkeypatch):
+    # Made-up texts: twenty versions of one text, the first of them in two rows.
+    words = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join([*words, f"end{k}"])) for k in [0, *range(20)]]
+    kept = {}
+
+    def stored(df, name, **options):
+        kept[name] = tables.stored(df, name, **options)
+        return kept[name]
+    monkeypatch.setattr(near, "stored", stored)
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == 21
+    assert "asked" not in {c for df in kept.values() for c in df.columns}
+    # Every set once, and again only the one that has a copy.
+    assert sum(df.count() for df in kept.values() if "shingles" in df.columns) == 21 + 1
+
+
 def test_repeated_lines_match_brute_force(docs, none):
     seen, want = [], {}
     for i, text in sorted({(r.doc_id, r.text) for r in docs.collect()}, key=lambda r: r[0]):
