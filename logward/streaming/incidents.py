@@ -7,6 +7,9 @@ do damage while they run: server errors soon after an anomalous request.
 Only messages whose request time is near the broker's time take part, so the
 watermark can settle them and drop their state. The others go to a late
 table.
+
+Each job takes topic messages or, in their place, a stored stream of
+``flagged_messages``: jobs that share it do not take the lines apart again.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logward.operators.enrich import threat_features
 from logward.operators.scoring import score
-from logward.schemas import REQUEST_KEY
+from logward.schemas import FLAG_COLUMNS, REQUEST_KEY
 from logward.streaming.jobs import parsed_stream
 
 #: How far a request's own time may lie from the time the broker stored it, in hours.
@@ -28,6 +31,12 @@ def _timely() -> Column:
     return F.coalesce(apart <= TOLERANCE_HOURS * 3_600_000_000, F.lit(False))
 
 
+def flagged_messages(messages: DataFrame) -> DataFrame:
+    """What the jobs need of each parsed message, with its threat flags."""
+    return threat_features(parsed_stream(messages)).select(
+        "partition", "offset", "msg_time", *REQUEST_KEY, "response_code", "event_time", *FLAG_COLUMNS)
+
+
 def _parsed_where(messages: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
     """``columns`` of the parsed messages that meet ``condition``.
 
@@ -35,7 +44,8 @@ def _parsed_where(messages: DataFrame, condition: Column, columns: list[str]) ->
     and take each line apart again for every field that the filter reads.
     """
     kept = F.filter(F.array(F.struct(condition.alias("kept"), *columns)), lambda row: row["kept"])
-    return parsed_stream(messages).select(F.inline(kept)).drop("kept")
+    parsed = messages if set(FLAG_COLUMNS) <= set(messages.columns) else flagged_messages(messages)
+    return parsed.select(F.inline(kept)).drop("kept")
 
 
 def late_messages(messages: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def _timely_requests(messages: DataFrame) -> DataFrame:
     """Messages near the broker's time. They may lie up to twice the tolerance
     apart in request time when they arrive together, so the watermark waits
     that long; state older than it is dropped."""
-    return (_parsed_where(messages, _timely(), [*REQUEST_KEY, "response_code", "event_time"])
+    return (_parsed_where(messages, _timely(), [*REQUEST_KEY, "response_code", "event_time", *FLAG_COLUMNS])
             .withWatermark("event_time", f"{2 * TOLERANCE_HOURS} hours 1 second"))
 
 
@@ -59,8 +69,8 @@ def incident_alerts(messages: DataFrame, score_table: DataFrame, quiet_minutes:
     64-bit hashes.
     """
     requests = (_timely_requests(messages)
-                .select(*REQUEST_KEY, "event_time").dropDuplicates([*REQUEST_KEY, "event_time"]))
-    anomalies = score(threat_features(requests), score_table).where("anomaly_label = 1")
+                .select(*REQUEST_KEY, "event_time", *FLAG_COLUMNS).dropDuplicates([*REQUEST_KEY, "event_time"]))
+    anomalies = score(requests, score_table).where("anomaly_label = 1")
     # Request times are whole seconds: half a second more joins requests that are exactly the gap apart.
     session = F.session_window("event_time", f"{quiet_minutes} minutes 500 milliseconds")
     return (anomalies.groupBy("client_ip", session)
@@ -82,7 +92,7 @@ def errors_after_attacks(messages: DataFrame, score_table: DataFrame, seconds: i
     seconds), so an error meets a row per second, not one per attack. The join
     is on client and time slice, which spreads a busy client over tasks.
     """
-    requests = score(threat_features(_timely_requests(messages)), score_table)
+    requests = score(_timely_requests(messages), score_table)
     anomalous, request = F.col("anomaly_label") == 1, F.struct("url", "http_method", "timestamp")
     time_slice = F.floor(F.unix_seconds("event_time") / seconds)
     attacks = (requests.where(anomalous).groupBy("client_ip", "event_time").agg(F.collect_set(request).alias("held"))

@@ -104,6 +104,29 @@ def test_errors_after_attacks_match_brute_force(spark, data_root, tmp_path):
     assert any("attack" in requests[row[:5]] for row in want)
 
 
+def test_incident_jobs_share_one_parsed_stream(spark, data_root, tmp_path, capsys):
+    # Made-up requests: an attack, a server error five seconds later, and a request a day later that ends both.
+    requests = [(1, "01/May/2024:12:00:00", "/b?q=<script>alert(1)</script>", 200), (1, "01/May/2024:12:00:05", "/plain", 500),
+                (2, "02/May/2024:12:00:05", "/plain", 200), (1, "01/May/2023:12:00:00", "/late", 200)]
+    rows = [(0, n, dt.datetime(2024, 5, day, 12), 0,
+             json.dumps(f'10.0.0.1 - - [{at} +0000] "GET {url} HTTP/1.1" {code} 5 "-" "-"').encode())
+            for n, (day, at, url, code) in enumerate(requests)]
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(f"{tmp_path}/in/batch=0")
+    scores = read_table(spark, f"{data_root}/sf0.001", "score_table")
+
+    def run(stream, name):
+        jobs.run_append(stream, f"{tmp_path}/{name}", f"{tmp_path}/{name}-ck", {"availableNow": True}).awaitTermination()
+        return spark.read.parquet(f"{tmp_path}/{name}")
+    schema = run(incidents.flagged_messages(_stream(spark, str(tmp_path / "in"))), "flagged").schema
+    flagged = spark.readStream.schema(schema).parquet(f"{tmp_path}/flagged")
+    found = incidents.errors_after_attacks(flagged, scores)
+    assert [(r.url, r.attacks) for r in run(found, "found").collect()] == [("/plain", 1)]
+    assert [r.url for r in run(incidents.late_messages(flagged), "late").collect()] == ["/late"]
+    capsys.readouterr()
+    found.explain("extended")
+    assert "regexp_replace(" not in capsys.readouterr().out
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     # Made-up rows of one day, spread as the state partitions of a stream would be.
     def files(rows):
