@@ -3,7 +3,7 @@
 An exact set-similarity join: a line is the set of its words, ordered by
 rarity. Two lines with a Jaccard similarity of 80 % share one of the rarest
 fifth (the prefix filter). Their sizes, the places
-of a shared word and a 64-bit sketch of each set bound the overlap still
+of a shared word and a 128-bit sketch of each set bound the overlap still
 possible (length, positional and bitmap filters). What passes is verified on the whole sets.
 """
 
@@ -30,7 +30,9 @@ CROWDED = 1000
 
 #: Parts of the longer sketch that pairs must pass before their whole sets are compared.
 WIDE = ["wide0", "wide1", "wide2", "wide3"]
-LIST_FIELDS = ["word", "digest", "n", "place", "sketch"]
+#: The same sketch folded to half its length. It stands in every list, so long lines are told apart before a pair is written.
+SKETCH = {"sketch0": ("wide0", "wide2"), "sketch1": ("wide1", "wide3")}
+LIST_FIELDS = ["word", "digest", "n", "place", *SKETCH]
 PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", *LIST_FIELDS]])
 
 
@@ -79,12 +81,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per line its size, digest, sketch and rarest words (the last for the first of equal lines that are read together)."""
+    """Per line its size, digest, longer sketch and rarest words (the last for the first of equal lines that are read together)."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, number, start, words in _line_sets(batches):
             size = np.diff(start, append=len(words))
             digests = _digests(start, words)
-            sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), start)
             bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
             wide = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), start) for k in range(len(WIDE))]
             length = np.zeros(len(size), int)
@@ -94,9 +95,9 @@ def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             place = np.arange(len(words)) - np.repeat(start, size)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(number, pa.int64()), pa.array(size, pa.int64()), pa.array(digests),
-                 pa.array(sketch.view(np.int64)), _lists(length, rare[place < np.repeat(length, size)]),
+                 _lists(length, rare[place < np.repeat(length, size)]),
                  *[pa.array(w.view(np.int64)) for w in wide]],
-                ["id", "line", "n", "digest", "sketch", "prefix", *WIDE])
+                ["id", "line", "n", "digest", "prefix", *WIDE])
     return prefixes
 
 
@@ -109,11 +110,12 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _possible(a: str, b: str) -> Column:
     """Whether line ``a`` stands before line ``b`` and may match it, as far as the filters tell."""
     of = lambda name: (F.col(f"{a}.{name}"), F.col(f"{b}.{name}"))
-    (n, m), (i, j), (s, t), (first, later) = of("n"), of("place"), of("sketch"), of("first")
+    (n, m), (i, j), (first, later) = of("n"), of("place"), of("first")
+    differ = sum(F.bit_count(s.bitwiseXOR(t)) for s, t in map(of, SKETCH))
     # At 80 %, the overlap is at least 80/180 of both sizes together, and 20/180 of them differ at most.
     return ((first < later) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
             & ((100 + PERCENT) * F.least(n - i, m - j) >= PERCENT * (n + m))
-            & ((100 + PERCENT) * F.bit_count(s.bitwiseXOR(t)) <= (100 - PERCENT) * (n + m)))
+            & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n + m)))
 
 
 def _pairs(entries: pa.Table) -> pa.Table:
@@ -121,8 +123,8 @@ def _pairs(entries: pa.Table) -> pa.Table:
 
     The first word that a matching pair has in common passes; later ones need not.
     """
-    word, digest, n, place, sketch = (entries.column(c).to_numpy() for c in LIST_FIELDS)
-    sketch = sketch.view(np.uint64)
+    word, digest, n, place, *sketches = (entries.column(c).to_numpy() for c in LIST_FIELDS)
+    sketches = [s.view(np.uint64) for s in sketches]
     found, left, step = [], np.arange(len(word)), 0
     while len(left):
         step += 1
@@ -132,8 +134,9 @@ def _pairs(entries: pa.Table) -> pa.Table:
         near = (word[left] == word[other]) & (100 * n[left] >= PERCENT * n[other])
         left, other = left[near], other[near]
         both = n[left] + n[other]
+        differ = sum(np.bitwise_count(s[left] ^ s[other]).astype(np.int64) for s in sketches)
         passed = (((100 + PERCENT) * np.minimum(n[left] - place[left], n[other] - place[other]) >= PERCENT * both)
-                  & ((100 + PERCENT) * np.bitwise_count(sketch[left] ^ sketch[other]) <= (100 - PERCENT) * both))
+                  & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
         found.append(np.sort([digest[left[passed]], digest[other[passed]]], axis=0))
     a, b = np.concatenate([*found, np.empty((2, 0), np.int64)], axis=1)
     return pa.table({"a": a, "b": b})
@@ -221,21 +224,23 @@ def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     cells = docs.mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     lines = stored(docs.mapInArrow(
-        _prefixes(counts), "id long, line long, n long, digest long, sketch long, prefix array<long>, "
+        _prefixes(counts), "id long, line long, n long, digest long, prefix array<long>, "
         + ", ".join(f"{w} long" for w in WIDE)), "lines")
     # From here on equal lines are one row, however often they occur.
     firsts = stored(lines.groupBy("digest").agg(
         F.min(F.struct("id", "line")).alias("first"), *[F.max(name).alias(name) for name in ("n", *WIDE)]), "first-lines")
-    distinct = lines.groupBy("digest").agg(*[F.max(name).alias(name) for name in ("n", "sketch", "prefix")])
+    distinct = (lines.select("digest", "n", "prefix", *[F.col(a).bitwiseXOR(F.col(b)).alias(name) for name, (a, b) in SKETCH.items()])
+                .groupBy("digest").agg(*[F.max(name).alias(name) for name in ("n", "prefix", *SKETCH)]))
 
     # Each line stands in the lists of its rarest words. A crowded word's list is spread over tasks.
     crowded = counts > counts.sum() // CROWDED
     cell = F.shiftrightunsigned("word", 64 - RARITY_BITS)
     spread = F.when(cell.isin(np.flatnonzero(crowded).tolist()), F.pmod("digest", F.lit(CROWDED))).otherwise(0)
-    found = stored(distinct.select("digest", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    found = stored(distinct.select("digest", "n", *SKETCH, F.posexplode("prefix").alias("place", "word"))
                    .select(*LIST_FIELDS).repartition("word", spread).sortWithinPartitions("word", "n")
                    .mapInArrow(_pairs_or_lists(crowded, short_list),
-                               "a long, b long, word long, digest long, n long, place int, sketch long"), "line-lists")
+                               "a long, b long, word long, digest long, n long, place int, "
+                               + ", ".join(f"{name} long" for name in SKETCH)), "line-lists")
     repeats = _matching(found.where("word IS NULL").select("a", "b"), firsts, docs)
     long = found.where("word IS NOT NULL").select(*LIST_FIELDS)
     if not long.isEmpty():

@@ -143,6 +143,21 @@ def test_repeated_lines_match_brute_force(docs, none):
     assert found[0] == found[1] != set()  # short and long lists are settled in different ways
 
 
+def test_long_lines_are_told_apart_before_pairs_are_stored(spark, monkeypatch):
+    # Made-up lines of 120 words each, of which any two share about a fifth.
+    rng = random.Random(5)
+    text = "\n".join(" ".join(f"w{n}" for n in rng.sample(range(600), 120)) for _ in range(80))
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = tables.stored(df, name)
+        return kept[name]
+    monkeypatch.setattr(lines, "stored", stored)
+    monkeypatch.setattr(lines, "CROWDED", 1)  # so short lists are settled where they are read
+    assert lines.repeated_lines(spark.createDataFrame([(1, text)], "id long, text string")).count() == 0
+    assert kept["line-lists"].count() == 0
+
+
 def test_mix_meets_targets(docs, none):
     mixed = mixing.mix_sources(mixing.word_counts(docs), lambda n: n + 1).collect()
     taken, size = Counter(), {}
