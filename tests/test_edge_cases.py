@@ -11,6 +11,7 @@ from logward.functions.access_log import event_time, unwrap_envelope
 from logward.functions.json import json_string_literal
 from logward.operators import alerts, geo, parse, preprocess, scoring
 from logward.operators.enrich import threat_features
+from logward.sources.tables import stored
 
 BASE = '192.0.2.1 - - [05/Mar/2024:01:02:03 +0000] "GET /a HTTP/1.1" 200 10 "-" "ua"'
 
@@ -165,6 +166,19 @@ def test_geo_labels(spark):
     assert got["::ffff:10.1.2.3"] == "NATION_1, AMERICA"
 
 
+def test_geo_tables_hold_each_digit_once(spark, monkeypatch):
+    nets = spark.createDataFrame([("10.1.0.0/16", "Hexville", "Docland"), ("2001:db8::/122", None, None)],
+                                 "network string, city string, country string")
+    kept = []
+    monkeypatch.setattr(geo, "stored", lambda df, *a, **k: kept.append(df) or stored(df, *a, **k))
+    assert geo.geo_lookup(spark.createDataFrame([("10.1.2.3",)], "client_ip string"),
+                          geo.geo_ranges(nets)).first().geo_location == "Hexville, Docland"
+    # A bucket, and the digits after it of the first and the last address.
+    assert {tuple(map(str, r)) for r in kept[0].drop("tier").collect()} == {
+        ("0" * 20 + "ffff0a01", "0000", "ffff", "Hexville, Docland"),
+        ("20010db8" + "0" * 22, "00", "3f", "Unknown, Unknown")}
+
+
 def test_label_and_score(spark):
     df = spark.createDataFrame([([0.875, 0.125],), ([0.5, 0.5],), ([0.25, 0.75],), (None,)],
                                "probability array<double>")
