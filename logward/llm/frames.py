@@ -44,13 +44,13 @@ def with_running_start(df: DataFrame, group: str, key: str, size: Column | str,
 MAP_BITS = 1 << 26
 
 
-def id_map(ids: DataFrame) -> np.ndarray:
+def id_map(ids: DataFrame, place: Column | None = None) -> np.ndarray:
     """A bit map of hashed ids (column ``id``) for ``in_map``, of fixed size however many there are.
 
     Every id of the table is in the map. The fuller it is, the more other
-    ids are by chance.
+    ids are by chance. ``place`` is by default ``map_place()``.
     """
-    cells = (ids.select(map_place().alias("place"))
+    cells = (ids.select((map_place() if place is None else place).alias("place"))
              .select(F.floor(F.col("place") / 64).alias("cell"), F.expr("shiftleft(1L, int(place % 64))").alias("bit"))
              .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
     held = np.zeros(MAP_BITS // 64, np.int64)

@@ -9,7 +9,7 @@ possible (length, positional and bitmap filters). What passes is verified on the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logward.llm.frames import MAP_BITS, id_map, in_map, map_place
 from logward.llm.shingles import text_groups, word_hashes
 from logward.sources.tables import stored
 
@@ -33,30 +34,42 @@ WIDE = ["wide0", "wide1", "wide2", "wide3"]
 #: The same sketch folded to half its length. It stands in every list, so long lines are told apart before a pair is written.
 SKETCH = {"sketch0": ("wide0", "wide2"), "sketch1": ("wide1", "wide3")}
 LIST_FIELDS = ["word", "digest", "n", "place", *SKETCH]
-PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c == "place" else pa.int64()) for c in ["a", "b", *LIST_FIELDS]])
+PAIRS_AND_LISTS = pa.schema([(c, pa.int32() if c in ("word", "place") else pa.int64()) for c in ["a", "b", *LIST_FIELDS]])
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """For a group of texts at a time, the lines that have a word.
-
-    Gives their document ids and line numbers, where the set of each line
-    starts, and the sets one after the other: sorted distinct word hashes.
-    """
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Sequence[bytes]]]:
+    """The first column and the texts in the second, a group of texts at a time."""
     for batch in batches:
         done = 0
         for texts in text_groups([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]):
-            lines = [t.split(b"\n") for t in texts]
-            words, bounds = word_hashes([line for found in lines for line in found])
-            line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            words = words[np.lexsort((words, line))]
-            new = np.ones(len(words), bool)
-            new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-            held, start = np.unique(line[new], return_index=True)
-            row = np.repeat(np.arange(done, done + len(texts)), [len(found) for found in lines])
-            number = np.concatenate([np.arange(len(found)) for found in lines])
+            yield batch.column(0).slice(done, len(texts)), texts
             done += len(texts)
-            if len(held):
-                yield batch.column(0).take(pa.array(row[held])), number[held], start, words[new]
+
+
+def _line_sets(batches: Iterator[pa.RecordBatch],
+               rarity: np.ndarray | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a group of texts at a time, the lines that have a word.
+
+    Gives their document ids and line numbers, where the set of each line
+    starts, and the sets one after the other: distinct word hashes, sorted,
+    by the rank of their cells in ``rarity`` first if that is given.
+    """
+    for ids, texts in _groups(batches):
+        lines = [t.split(b"\n") for t in texts]
+        words, bounds = word_hashes([line for found in lines for line in found])
+        # Small numbers are sorted faster.
+        line = np.repeat(np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))), np.diff(bounds))
+        rest = np.uint64(64 - RARITY_BITS)
+        order = np.argsort(words if rarity is None else rarity[_cell(words)] << rest | words & (np.uint64(1) << rest) - np.uint64(1))
+        order = order[np.argsort(line[order], kind="stable")]
+        words = words[order]
+        new = np.ones(len(words), bool)
+        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+        held, start = np.unique(line[new], return_index=True)
+        row = np.repeat(np.arange(len(texts)), [len(found) for found in lines])
+        number = np.concatenate([np.arange(len(found)) for found in lines])
+        if len(held):
+            yield ids.take(pa.array(row[held])), number[held], start, words[new]
 
 
 def _digests(start: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -65,7 +78,7 @@ def _digests(start: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _lists(sizes: np.ndarray, words: np.ndarray) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(words))
 
 
 def _cell(words: np.ndarray) -> np.ndarray:
@@ -74,16 +87,19 @@ def _cell(words: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    for *_, words in _line_sets(batches):
-        counts += np.bincount(_cell(words), minlength=len(counts))
+    for _, texts in _groups(batches):
+        counts += np.bincount(_cell(word_hashes(texts)[0]), minlength=len(counts))
     held = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"cell": held, "n": counts[held]})
 
 
 def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per line its size, digest, longer sketch and rarest words (the last for the first of equal lines that are read together)."""
+    rarity = np.empty(len(counts), np.uint64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, number, start, words in _line_sets(batches):
+        for ids, number, start, words in _line_sets(batches, rarity):
             size = np.diff(start, append=len(words))
             digests = _digests(start, words)
             bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
@@ -91,20 +107,27 @@ def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             length = np.zeros(len(size), int)
             first = np.unique(digests, return_index=True)[1]
             length[first] = size[first] + PERCENT * size[first] // -100 + 1
-            rare = words[np.lexsort((words, counts[_cell(words)], np.repeat(np.arange(len(size)), size)))]
             place = np.arange(len(words)) - np.repeat(start, size)
+            # Half a hash names a list. Words that share it only add pairs to verify.
+            short = (words >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(number, pa.int64()), pa.array(size, pa.int64()), pa.array(digests),
-                 _lists(length, rare[place < np.repeat(length, size)]),
+                 _lists(length, short[place < np.repeat(length, size)]),
                  *[pa.array(w.view(np.int64)) for w in wide]],
                 ["id", "line", "n", "digest", "prefix", *WIDE])
     return prefixes
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, start, words in _line_sets(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_digests(start, words)), _lists(np.diff(start, append=len(words)), words)], ["digest", "words"])
+def _whole(homes: np.ndarray, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Whole sets of the lines whose digest is in ``wanted``, from the texts whose place is in ``homes``."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = (b.filter(pa.array(in_map(homes, b.column(0).to_numpy()))) for b in batches)
+        for _, _, start, words in _line_sets(held):
+            digests, size = _digests(start, words), np.diff(start, append=len(words))
+            asked = in_map(wanted, digests & (MAP_BITS - 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests[asked]), _lists(size[asked], words[np.repeat(asked, size)].view(np.int64))], ["digest", "words"])
+    return whole
 
 
 def _possible(a: str, b: str) -> Column:
@@ -119,11 +142,12 @@ def _possible(a: str, b: str) -> Column:
 
 
 def _pairs(entries: pa.Table) -> pa.Table:
-    """Pairs ``a``, ``b`` of lines that the filters let pass, in lists sorted by word and size.
+    """Pairs ``a``, ``b`` of lines that the filters let pass, in lists sorted by word.
 
     The first word that a matching pair has in common passes; later ones need not.
     """
-    word, digest, n, place, *sketches = (entries.column(c).to_numpy() for c in LIST_FIELDS)
+    by_size = np.lexsort([entries.column(c).to_numpy() for c in ("n", "word")])
+    word, digest, n, place, *sketches = (entries.column(c).to_numpy()[by_size] for c in LIST_FIELDS)
     sketches = [s.view(np.uint64) for s in sketches]
     found, left, step = [], np.arange(len(word)), 0
     while len(left):
@@ -143,7 +167,7 @@ def _pairs(entries: pa.Table) -> pa.Table:
 
 
 def _pairs_or_lists(crowded: np.ndarray, short_list: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """From entries sorted by word and size, the possible pairs of each short list.
+    """From entries sorted by word, the possible pairs of each short list.
 
     The entries of lists longer than ``short_list``, or of words in
     ``crowded`` cells, are given back as they are. No more than a short
@@ -165,7 +189,7 @@ def _pairs_or_lists(crowded: np.ndarray, short_list: int) -> Callable[[Iterator[
             word = held.column("word").to_numpy()
             start = np.flatnonzero(np.diff(word, prepend=~word[:1]) != 0)
             size = np.diff(start, append=len(word))
-            long = (size > short_list) | (word[start] == long_word) | crowded[_cell(word[start].view(np.uint64))]
+            long = (size > short_list) | (word[start] == long_word) | crowded[word[start].view(np.uint32) >> np.uint32(32 - RARITY_BITS)]
             # The last list may go on in the next batch, unless it is known to be long already.
             ended = len(word) if batch is None or long[-1] else start[-1]
             long_word = word[-1] if long[-1] else None
@@ -186,8 +210,9 @@ def _matching(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
                     .join(firsts.select("digest", "first"), "digest"),
                     "paired-lines")
-    homes = wanted.select("first.id").distinct()
-    sets = stored(docs.join(homes, "id", "left_semi").mapInArrow(_whole, "digest long, words array<long>")
+    # Texts are not shuffled. What the maps let pass by chance finds no partner in the join.
+    whole = _whole(id_map(wanted.select("first.id")), id_map(wanted, F.pmod("digest", F.lit(MAP_BITS))))
+    sets = stored(docs.select(map_place().alias("place"), "text").mapInArrow(whole, "digest long, words array<long>")
                   .join(wanted, "digest").dropDuplicates(["digest"]), "line-sets")
     side = lambda name: sets.select(F.col("digest").alias(name), F.struct("first", "words").alias(f"of_{name}"))
     overlap = F.size(F.array_intersect("of_a.words", "of_b.words"))
@@ -218,28 +243,28 @@ def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     """``(id, line)`` of each line of ``docs(id, text)`` that matches an earlier one.
 
     Lines are numbered from 0 and ordered by document id, then number.
-    A line without words matches none.
+    A line without words matches none. A line of a repeated id may be given
+    more than once.
     """
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     cells = docs.mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     lines = stored(docs.mapInArrow(
-        _prefixes(counts), "id long, line long, n long, digest long, prefix array<long>, "
+        _prefixes(counts), "id long, line long, n long, digest long, prefix array<int>, "
         + ", ".join(f"{w} long" for w in WIDE)), "lines")
     # From here on equal lines are one row, however often they occur.
     firsts = stored(lines.groupBy("digest").agg(
-        F.min(F.struct("id", "line")).alias("first"), *[F.max(name).alias(name) for name in ("n", *WIDE)]), "first-lines")
-    distinct = (lines.select("digest", "n", "prefix", *[F.col(a).bitwiseXOR(F.col(b)).alias(name) for name, (a, b) in SKETCH.items()])
-                .groupBy("digest").agg(*[F.max(name).alias(name) for name in ("n", "prefix", *SKETCH)]))
+        F.min(F.struct("id", "line")).alias("first"), *[F.max(name).alias(name) for name in ("n", "prefix", *WIDE)]), "first-lines")
+    sketches = [F.col(a).bitwiseXOR(F.col(b)).alias(name) for name, (a, b) in SKETCH.items()]
 
     # Each line stands in the lists of its rarest words. A crowded word's list is spread over tasks.
     crowded = counts > counts.sum() // CROWDED
-    cell = F.shiftrightunsigned("word", 64 - RARITY_BITS)
+    cell = F.shiftrightunsigned("word", 32 - RARITY_BITS)
     spread = F.when(cell.isin(np.flatnonzero(crowded).tolist()), F.pmod("digest", F.lit(CROWDED))).otherwise(0)
-    found = stored(distinct.select("digest", "n", *SKETCH, F.posexplode("prefix").alias("place", "word"))
-                   .select(*LIST_FIELDS).repartition("word", spread).sortWithinPartitions("word", "n")
+    found = stored(firsts.select("digest", "n", *sketches, F.posexplode("prefix").alias("place", "word"))
+                   .select(*LIST_FIELDS).repartition("word", spread).sortWithinPartitions("word")
                    .mapInArrow(_pairs_or_lists(crowded, short_list),
-                               "a long, b long, word long, digest long, n long, place int, "
+                               "a long, b long, word int, digest long, n long, place int, "
                                + ", ".join(f"{name} long" for name in SKETCH)), "line-lists")
     repeats = _matching(found.where("word IS NULL").select("a", "b"), firsts, docs)
     long = found.where("word IS NOT NULL").select(*LIST_FIELDS)
@@ -247,7 +272,7 @@ def repeated_lines(docs: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
         repeats = repeats.union(_matching_in_long_lists(long, firsts, docs))
     earliest = firsts.join(repeats.distinct().withColumn("repeats", F.lit(True)), "digest", "left").select(
         "digest", F.when(F.col("repeats").isNull(), F.col("first")).alias("first"))
-    return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line").distinct()
+    return lines.join(earliest, "digest").where(F.col("first").isNull() | (F.struct("id", "line") > F.col("first"))).select("id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -143,6 +143,21 @@ def test_repeated_lines_match_brute_force(docs, none):
     assert found[0] == found[1] != set()  # short and long lists are settled in different ways
 
 
+def test_texts_are_not_shuffled_to_compare_lines(docs, monkeypatch, capsys):
+    kept = {}
+
+    def stored(df, name):
+        if name == "line-sets":
+            capsys.readouterr()
+            df.explain()
+            kept[name] = capsys.readouterr().out
+        return tables.stored(df, name)
+    monkeypatch.setattr(lines, "stored", stored)
+    lines.repeated_lines(docs.selectExpr("doc_id AS id", "text"))
+    below = kept["line-sets"].split("MapInArrow")[1].split("Scan")[0]
+    assert "Exchange" not in below and "Join" not in below
+
+
 def test_long_lines_are_told_apart_before_pairs_are_stored(spark, monkeypatch):
     # Made-up lines of 120 words each, of which any two share about a fifth.
     rng = random.Random(5)
