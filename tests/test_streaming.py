@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 from logward.operators.enrich import threat_features
+from logward.operators.geo import geo_lookup, geo_ranges
 from logward.operators.scoring import score
 from logward.schemas import MESSAGE, REQUEST_KEY
 from logward.sources.tables import read_table
@@ -127,6 +128,19 @@ def test_incident_jobs_share_one_parsed_stream(spark, data_root, tmp_path, capsy
     assert "regexp_replace(" not in capsys.readouterr().out
 
 
+def test_requests_stay_in_place_for_the_geo_tables(spark, data_root, capsys):
+    ranges = geo_ranges(read_table(spark, f"{data_root}/sf0.001", "geo_networks"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the tables were larger than it
+    try:
+        capsys.readouterr()
+        geo_lookup(spark.createDataFrame([("10.1.2.3",)], "client_ip string"), ranges).explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     # Made-up rows of one day, spread as the state partitions of a stream would be.
     def files(rows):
